@@ -636,3 +636,53 @@ def with_neighbors(df, cell: str, out: str = "neighbor_id", ring_out: str = "rin
     return (df.withColumn(tmp, F.explode(_disk_udf(k)(F.col(cell))))
               .withColumns({out: F.col(f"{tmp}.cell"), ring_out: F.col(f"{tmp}.ring")})
               .drop(tmp))
+
+
+def _np_xy_geo(face, x, y, res):
+    """Sphere point in degrees of planar hex2d coordinates (x, y) on ``face`` at ``res``."""
+    r = np.hypot(x, y)
+    for _ in range(res):
+        r = r / SQRT7
+    r = np.arctan(r * RES0_GNOMONIC_UNIT)
+    theta = np.arctan2(y, x)
+    if res % 2 == 1:
+        theta = np.mod(theta + CLASS_III_ROTATION, TWO_PI)
+    theta = np.mod(_FACE_AZ[face] - theta, TWO_PI)
+    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
+    lat = np.arcsin(np.clip(np.sin(flat) * np.cos(r) + np.cos(flat) * np.sin(r) * np.cos(theta), -1.0, 1.0))
+    lng = flng + np.arctan2(np.sin(theta) * np.sin(r) * np.cos(flat), np.cos(r) - np.sin(flat) * np.sin(lat))
+    lng = np.mod(lng + math.pi, TWO_PI) - math.pi
+    return np.degrees(lat), np.degrees(lng)
+
+
+_RING_TYPE = T.ArrayType(_CENTRE_TYPE)
+
+
+@F.pandas_udf(_RING_TYPE)
+def _boundary_udf(cell: pd.Series) -> pd.Series:
+    h = _parse_hex(cell)
+    lat, lng = _np_cell_to_latlng(h)
+    out = [None] * len(h)
+    res_all = (h >> 52) & 15
+    for res in np.unique(res_all[h > 0]):
+        sel = np.nonzero((res_all == res) & (h > 0))[0]
+        res = int(res)
+        face, x, y = _np_face_hex(np.radians(lat[sel]), np.radians(lng[sel]), res)
+        i, j, k = _np_hex_ijk(x, y)
+        cx, cy = (i - k) - 0.5 * (j - k), (j - k) * SIN60
+        corners = []
+        for n in range(7):
+            a = math.radians(30 + 60 * (n % 6))
+            corners.append(_np_xy_geo(face, cx + math.cos(a) / math.sqrt(3), cy + math.sin(a) / math.sqrt(3), res))
+        for pos, row in enumerate(sel):
+            out[row] = [{"lat": float(c[0][pos]), "lng": float(c[1][pos])} for c in corners]
+    return pd.Series(out)
+
+
+def cell_boundary(cell: Column) -> Column:
+    """Closed ring (7 points, first repeated last) of a cell's hexagon corners as (lat, lng) structs.
+
+    Corners are placed on the planar lattice of the face holding the centre;
+    pentagons and cells cut by a face edge get a hexagonal approximation.
+    """
+    return _boundary_udf(cell)
