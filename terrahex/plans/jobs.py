@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrahex.session import prepare
+from terrahex.session import ensure_checkpoint_dir, prepare
+from terrahex.streaming import air as air_stream
+from terrahex.streaming import traffic as traffic_stream
 from terrahex.operators import air, cells, fill, fire, profile, spatial, terrain, traffic, weather
 from terrahex.plans import unified
 from terrahex.sources import payloads as pl
@@ -57,6 +59,20 @@ def station_hour_wide(spark: SparkSession, root: str) -> DataFrame:
     return air.station_hour_wide(table(spark, root, "air_readings"))
 
 
+def station_hour_wide_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Station-hour means per (parameter, unit) column, keyed also by city and country.
+
+    The column list is the distinct (parameter, unit) pairs of valued readings,
+    a vocabulary-sized set read back before the pivot so the pivot needs no
+    extra pass of its own.
+    """
+    r = table(spark, root, "air_readings")
+    pairs = [(x["parameter"], x["unit"]) for x in
+             r.where(F.col("datetime").isNotNull() & air.has_value()).select("parameter", "unit").distinct()
+              .orderBy("parameter", "unit").collect()]
+    return air.station_hour_wide_by_unit(r, pairs)
+
+
 def stations_from_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Distinct air stations keyed as weather sampling places."""
     return air.stations_from_readings(table(spark, root, "air_readings"))
@@ -506,3 +522,41 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def weather_feed_union(spark: SparkSession, root: str) -> DataFrame:
     """The three landed weather feeds as one long table."""
     return pl.weather_feed_union(table(spark, root, "payloads"))
+
+
+# ----------------------------------------------------------------------------- streams
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a stream, under the session's shared checkpoint folder."""
+    import uuid
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stream_air_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the air readings into the long table, drained once, and returns the appended table."""
+    prepare(spark)
+    run = _run_folder(spark, "air-ingest")
+    stream = air_stream.landed_readings(spark, root, table(spark, root, "air_readings").schema,
+                                        file_glob="air_readings.parquet")
+    for q in air_stream.start_air_ingest(stream, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"):
+        q.awaitTermination()
+    return spark.read.parquet(f"{run}/table").select(*[c for c in air.AIR_COLUMNS if c != "fetched_at"])
+
+
+def stream_air_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the air readings through cross-batch deduplication, drained once."""
+    prepare(spark)
+    run = _run_folder(spark, "air-dedup")
+    stream = air_stream.landed_readings(spark, root, table(spark, root, "air_readings").schema,
+                                        file_glob="air_readings.parquet")
+    air_stream.start_air_dedup(stream, f"{run}/candidates", f"{run}/checkpoint").awaitTermination()
+    return air_stream.deduplicated(spark, f"{run}/candidates")
+
+
+def stream_traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the traffic lines into hexagon-hour partials, drained once, and merges them."""
+    prepare(spark)
+    run = _run_folder(spark, "traffic-cell-hour")
+    stream = traffic_stream.landed_lines(spark, root, file_glob="traffic_lines.parquet")
+    traffic_stream.start_traffic_cell_hour(stream, f"{run}/partials", f"{run}/checkpoint").awaitTermination()
+    return traffic_stream.cell_hours(spark, f"{run}/partials")
