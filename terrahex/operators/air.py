@@ -162,3 +162,33 @@ def station_points(sensors: DataFrame) -> DataFrame:
     v = sensors.where(cells.valid_point(F.col("latitude"), F.col("longitude")))
     p = v.groupBy("location_id").agg(F.min(F.struct("latitude", "longitude")).alias("p"))
     return p.select("location_id", "p.latitude", "p.longitude")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# results of the jobs above; the test suite checks the Spark jobs against them.
+
+DEDUP_READINGS_SQL = """
+SELECT datetime, value, sensor_id, location_id, location_name, city, country, latitude, longitude,
+       parameter, unit, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY datetime, sensor_id, parameter
+                                   ORDER BY fetched_at, value NULLS LAST, unit) AS rn
+      FROM air_readings WHERE datetime IS NOT NULL)
+WHERE rn = 1
+"""
+
+READ_RANGE_SQL = """
+SELECT datetime, value, sensor_id, location_id, location_name, city, country, latitude, longitude,
+       parameter, unit, fetched_at
+FROM air_readings
+WHERE country = 'JP' AND parameter IN ('pm25', 'no2')
+  AND datetime BETWEEN TIMESTAMPTZ '2024-02-01 00:00:00+00' AND TIMESTAMPTZ '2024-02-29 00:00:00+00'
+"""
+
+TOP_LOCATIONS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY sensor_count DESC, location_id) AS INTEGER) AS rank,
+         location_id, location_name, sensor_count
+  FROM (SELECT location_id, min(location_name) AS location_name, count(DISTINCT sensor_id) AS sensor_count
+        FROM sensors GROUP BY location_id))
+WHERE rank <= 10
+"""
