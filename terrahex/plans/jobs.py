@@ -17,6 +17,7 @@ from terrahex.streaming import air as air_stream
 from terrahex.streaming import traffic as traffic_stream
 from terrahex.operators import air, cells, fill, fire, profile, spatial, terrain, traffic, weather
 from terrahex.plans import unified
+from terrahex.sources import catalog
 from terrahex.sources import payloads as pl
 
 UTC = dt.timezone.utc
@@ -560,3 +561,16 @@ def stream_traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     stream = traffic_stream.landed_lines(spark, root, file_glob="traffic_lines.parquet")
     traffic_stream.start_traffic_cell_hour(stream, f"{run}/partials", f"{run}/checkpoint").awaitTermination()
     return traffic_stream.cell_hours(spark, f"{run}/partials")
+
+
+# ----------------------------------------------------------------------------- catalog
+
+def data_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored feed file with source, size, name dates, rows, columns and observed span."""
+    prepare(spark)
+    return catalog.data_catalog(spark, root)
+
+
+def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The file catalog summarised per source, with a grand total row."""
+    return catalog.catalog_summary(data_catalog(spark, root))
