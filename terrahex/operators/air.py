@@ -43,7 +43,8 @@ def air_long(df: DataFrame) -> DataFrame:
 def air_cell_hour(readings: DataFrame) -> DataFrame:
     """Hourly pollutant statistics per hexagon: mean of station means, spread, extremes, stations."""
     long = air_long(readings)
-    out = cells.station_then_cell(long, extra={"country": F.min("country")})
+    out = cells.station_then_cell(long, extra={"country": F.min("country")},
+                                  places=readings.select("latitude", "longitude"))
     return out.select("timestamp", "cell_id", "cell_lat", "cell_lon", "variable", "mean", "std", "min", "max",
                       "station_count", "country", F.lit("openaq").alias("data_source"))
 

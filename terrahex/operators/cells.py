@@ -15,15 +15,20 @@ def valid_point(lat: Column, lng: Column) -> Column:
 
 
 def index_points(df: DataFrame, lat: str = "latitude", lng: str = "longitude", res: int = 8,
-                 out: str = "cell_id", centre: tuple[str, str] | None = ("cell_lat", "cell_lon")) -> DataFrame:
+                 out: str = "cell_id", centre: tuple[str, str] | None = ("cell_lat", "cell_lon"),
+                 places: DataFrame | None = None) -> DataFrame:
     """Attaches the hexagon of each row's point, indexing each distinct point once.
 
     The distinct points (stations, grid nodes, mesh squares) are a small set
     next to the readings, so the Python indexing step runs on that set and
     the result is joined back on the coordinates.  Rows without a valid point
-    get NULL cells.
+    get NULL cells.  ``places`` (columns ``lat`` and ``lng``) may name a
+    cheaper source of the same points, such as the raw table scanned for its
+    two coordinate columns only, so a long pipeline behind ``df`` is not
+    evaluated a second time just to list its places.
     """
-    pts = (df.select(F.col(lat).alias("__lat"), F.col(lng).alias("__lng"))
+    src = df if places is None else places
+    pts = (src.select(F.col(lat).alias("__lat"), F.col(lng).alias("__lng"))
              .where(valid_point(F.col("__lat"), F.col("__lng"))).distinct())
     pts = hexgrid.with_cell(pts, "__lat", "__lng", out, res)
     if centre is not None:
@@ -45,7 +50,8 @@ def stats_of(values: Column, prefix: str = "") -> list[Column]:
             F.min(values).alias(f"{prefix}min"), F.max(values).alias(f"{prefix}max")]
 
 
-def station_then_cell(long: DataFrame, keys: list[str] | None = None, extra: dict[str, Column] | None = None) -> DataFrame:
+def station_then_cell(long: DataFrame, keys: list[str] | None = None, extra: dict[str, Column] | None = None,
+                      places: DataFrame | None = None) -> DataFrame:
     """Two-stage cell-hour statistics: mean per station, hour and variable, then over stations.
 
     ``long`` has location_id, timestamp (already the UTC hour), variable, value,
@@ -54,6 +60,8 @@ def station_then_cell(long: DataFrame, keys: list[str] | None = None, extra: dic
     mean of station means, their sample spread, extremes and the station count
     per (hour, cell, variable).  ``extra`` holds per-station aggregates whose
     smallest value is carried to the cell, such as the station's country.
+    ``places`` is an optional cheap source of every station coordinate pair
+    (see :func:`index_points`).
     """
     keys = keys or []
     extra = extra or {}
@@ -62,7 +70,7 @@ def station_then_cell(long: DataFrame, keys: list[str] | None = None, extra: dic
                        F.min(F.struct("latitude", "longitude")).alias("pt"),
                        *[c.alias(n) for n, c in extra.items()]))
     stage1 = stage1.withColumns({"latitude": F.col("pt.latitude"), "longitude": F.col("pt.longitude")}).drop("pt")
-    stage1 = index_points(stage1, centre=None)
+    stage1 = index_points(stage1, centre=None, places=places)
     extras = [F.min(n).alias(n) for n in extra]
     cells = (stage1.where(F.col("cell_id").isNotNull())
                    .groupBy("timestamp", "cell_id", "variable", *keys)

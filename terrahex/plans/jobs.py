@@ -24,9 +24,20 @@ UTC = dt.timezone.utc
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed feed table."""
+    """A landed feed table, spread over the cluster's cores when its files give too few splits.
+
+    A table stored as one or two large row groups scans in one or two tasks,
+    and every map-side step after it (parsing, partial aggregation, hashing)
+    would run on those tasks alone.  Such a table is round-robin repartitioned
+    to the default parallelism.  A table with at least that many splits, as
+    any large table has, is left as scanned, so it gains no extra shuffle.
+    """
     prepare(spark)
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def ts(*parts) -> dt.datetime:
@@ -237,13 +248,14 @@ def mesh_centres(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly per-hexagon traffic statistics."""
-    return traffic.traffic_cell_hour(_clean_traffic(spark, root))
+    lines = table(spark, root, "traffic_lines")
+    return traffic.traffic_cell_hour(traffic.clean_lines(lines), lines)
 
 
 def traffic_cell_hour_merge(spark: SparkSession, root: str) -> DataFrame:
     """Traffic cell-hours merged exactly from per-archive partial summaries."""
     lines = table(spark, root, "traffic_lines")
-    partials = traffic.traffic_partials(_clean_traffic_with_batch(lines))
+    partials = traffic.traffic_partials(_clean_traffic_with_batch(lines), lines=lines)
     return traffic.merge_traffic_partials(partials)
 
 
@@ -256,7 +268,8 @@ def _clean_traffic_with_batch(lines):
 
 def approx_links_per_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct road links per hexagon-hour."""
-    return traffic.approx_links_per_cell_hour(_clean_traffic(spark, root))
+    lines = table(spark, root, "traffic_lines")
+    return traffic.approx_links_per_cell_hour(traffic.clean_lines(lines), lines=lines)
 
 
 # ----------------------------------------------------------------------------- terrain
