@@ -85,13 +85,14 @@ def _unpack(batches):
 def read_zip_archives(spark: SparkSession, folder: str, columns: list[str], glob: str = "*.zip") -> DataFrame:
     """Raw lines of the CSV files inside zip archives, split into string ``columns``.
 
-    The header line of each CSV is dropped; ``member_name`` is the archive's
-    file name, from which callers take the prefecture and month.
+    The header line of each CSV is dropped.  ``member_name`` is not a CSV
+    column: it is the archive's file name, from which callers take the
+    prefecture and month.
     """
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
            .load(folder).select("path", "content"))
     lines = raw.mapInPandas(_unpack, _ARCHIVE_LINES).where((F.col("line_no") > 0) & (F.length("line") > 0))
-    ddl = ", ".join(f"`{c}` STRING" for c in columns)
+    csv_columns = [c for c in columns if c != "member_name"]
+    ddl = ", ".join(f"`{c}` STRING" for c in csv_columns)
     parsed = lines.select("member_name", "inner_file", "encoding", F.from_csv("line", ddl).alias("r"))
-    return parsed.select("member_name", *[F.col(f"r.{c}").alias(c) for c in columns if c != "member_name"],
-                         "inner_file", "encoding")
+    return parsed.select("member_name", *[F.col(f"r.{c}").alias(c) for c in csv_columns], "inner_file", "encoding")
