@@ -165,7 +165,7 @@ def station_points(sensors: DataFrame) -> DataFrame:
     return p.select("location_id", "p.latitude", "p.longitude")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# DuckDB SQL (tables as views under their names) stating the
 # results of the jobs above; the test suite checks the Spark jobs against them.
 
 DEDUP_READINGS_SQL = """
