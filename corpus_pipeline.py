@@ -16,7 +16,7 @@ from terrahex.llm.decontamination import find_contamination
 from terrahex.llm.near_duplicates import find_near_duplicates, sendable
 from terrahex.llm.packing import pack_documents
 from terrahex.llm.personal_data import redact
-from terrahex.llm.quality_rules import judge
+from terrahex.llm.quality_rules import keep_good
 from terrahex.session import ensure_checkpoint_dir, materialize
 
 
@@ -27,7 +27,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return judge(docs).where("kept").select(docs.columns)
+    return keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Spans that overlap become one, named after the first.  NULL texts stay NULL.
     """
-    rows = find_personal_data(docs)
+    id_ = [c for c in ("doc_id", "text") if c in docs.columns]
+    rows = find_personal_data(docs.select(F.struct("*").alias("_doc"), *id_))
 
     def step(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
@@ -153,4 +154,4 @@ def redact(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("text"))
-    return rows.withColumn("text", clean).select(docs.columns)
+    return rows.select(F.col("_doc").withField("text", clean).alias("_doc")).select("_doc.*")

@@ -109,3 +109,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return with_counts(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(rules))
+
+
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their own columns only, whatever these are called."""
+    judged = judge(docs.select(F.struct("*").alias("_doc"), "text"), rules)
+    # The row number holds the filter above the counts; Spark would else copy all their expressions into it.
+    return judged.withColumn("_row", F.monotonically_increasing_id()).where(F.col("kept") & (F.col("_row") >= 0)).select("_doc.*")
