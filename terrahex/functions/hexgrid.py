@@ -581,36 +581,41 @@ def ring_offsets(k: int):
 
 
 def _np_disk(h, k):
-    """For each int64 cell: arrays of neighbour cells within k rings and their ring."""
-    offs = ring_offsets(k)
+    """For each int64 cell: arrays of neighbour cells within k rings and their ring.
+
+    Each ring is the neighbours of the last one, so none is lost where two faces of the grid meet.
+    """
+    rings = [{int(c): 0} for c in h]
+    for ring in range(1, k + 1):
+        last = sorted({c for seen in rings for c, r in seen.items() if r == ring - 1})
+        near = dict(zip(last, _np_neighbors(np.array(last, dtype=np.int64)))) if last else {}
+        for seen in rings:
+            for c in [c for c, r in seen.items() if r == ring - 1]:
+                for other in near[c]:
+                    seen.setdefault(other, ring)
+    out = [{c: r for c, r in seen.items() if r} for seen in rings]
+    return [[format(c, "x") for c in seen] for seen in out], [list(seen.values()) for seen in out]
+
+
+def _np_neighbors(h):
+    """The cells that touch each int64 cell."""
+    offs = ring_offsets(1)
     res_all = (h >> 52) & 15
-    cells, rings = [], []
+    cells = [[] for _ in h]
     lat, lng = _np_cell_to_latlng(h)
-    for n in range(len(h)):
-        cells.append([])
-        rings.append([])
     for res in np.unique(res_all):
         sel = np.nonzero(res_all == res)[0]
         res = int(res)
         face, x, y = _np_face_hex(np.radians(lat[sel]), np.radians(lng[sel]), res)
         i, j, kk = _np_hex_ijk(x, y)
-        for di, dj, dist in offs:
+        for di, dj, _ in offs:
             ni, nj, nk = _np_norm(i + di, j + dj, kk)
             nlat, nlng = _np_hex_geo(face, ni, nj, nk, res)
             nh = _np_latlng_to_cell(nlat, nlng, res)
             for pos, row in enumerate(sel):
                 if nh[pos] > 0 and nh[pos] != h[row]:
                     cells[row].append(nh[pos])
-                    rings[row].append(dist)
-    out_c, out_r = [], []
-    for cs, rs in zip(cells, rings):
-        best = {}
-        for c, r in zip(cs, rs):
-            if c not in best or r < best[c]:
-                best[c] = r
-        out_c.append([format(int(c), "x") for c in best])
-        out_r.append(list(best.values()))
-    return out_c, out_r
+    return [sorted(set(map(int, cs))) for cs in cells]
 
 
 _DISK_TYPE = T.ArrayType(T.StructType([T.StructField("cell", T.StringType()), T.StructField("ring", T.IntegerType())]))

@@ -94,17 +94,18 @@ def station_hour_wide(readings: DataFrame) -> DataFrame:
     return wide.select("location_id", "hour", "f.location_name", "f.latitude", "f.longitude", *vocab.AIR_VARIABLE_ORDER)
 
 
-def station_hour_wide_by_unit(readings: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+def station_hour_wide_by_unit(readings: DataFrame, parameters: list[str] = vocab.KNOWN_AIR_PARAMETERS) -> DataFrame:
     """Station-hour means with the hour rounded (ties to even), one column per (parameter, unit).
 
-    ``pairs`` is the declared column list, so the layout never depends on which
-    stations happen to be in a batch.  City and country are part of the key.
+    Units are mapped to unit codes, unknown ones to ``other``.  There is a column for each parameter
+    and code, so the layout never depends on which stations happen to be in a batch.  City and country are part of the key.
     """
     d = readings.where(F.col("datetime").isNotNull() & has_value())
     epoch_h = F.unix_micros(F.col("datetime")) / F.lit(3600_000_000.0)
     d = d.withColumn("hour", F.timestamp_seconds(F.bround(epoch_h, 0).cast("long") * 3600))
-    d = d.withColumn("pu", F.concat_ws("_", "parameter", "unit"))
-    names = [f"{p}_{u}" for p, u in pairs]
+    unit = F.coalesce(vocab.map_lookup(vocab.UNIT_CODES, F.lower(F.trim("unit"))), F.lit("other"))
+    d = d.withColumn("pu", F.concat_ws("_", F.lower("parameter"), unit))
+    names = [f"{p}_{u}" for p in parameters for u in (*dict.fromkeys(vocab.UNIT_CODES.values()), "other")]
     return (d.groupBy("location_id", "location_name", "city", "country", "hour")
              .pivot("pu", names).agg(F.avg("value")))
 

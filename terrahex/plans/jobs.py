@@ -24,20 +24,8 @@ UTC = dt.timezone.utc
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed feed table, spread over the cluster's cores when its files give too few splits.
-
-    A table stored as one or two large row groups scans in one or two tasks,
-    and every map-side step after it (parsing, partial aggregation, hashing)
-    would run on those tasks alone.  Such a table is round-robin repartitioned
-    to the default parallelism.  A table with at least that many splits, as
-    any large table has, is left as scanned, so it gains no extra shuffle.
-    """
-    prepare(spark)
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """A landed feed table, with the session's zone set to UTC."""
+    return prepare(spark).read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def ts(*parts) -> dt.datetime:
@@ -72,17 +60,8 @@ def station_hour_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_hour_wide_by_unit(spark: SparkSession, root: str) -> DataFrame:
-    """Station-hour means per (parameter, unit) column, keyed also by city and country.
-
-    The column list is the distinct (parameter, unit) pairs of valued readings,
-    a vocabulary-sized set read back before the pivot so the pivot needs no
-    extra pass of its own.
-    """
-    r = table(spark, root, "air_readings")
-    pairs = [(x["parameter"], x["unit"]) for x in
-             r.where(F.col("datetime").isNotNull() & air.has_value()).select("parameter", "unit").distinct()
-              .orderBy("parameter", "unit").collect()]
-    return air.station_hour_wide_by_unit(r, pairs)
+    """Station-hour means per (parameter, unit) column, keyed also by city and country."""
+    return air.station_hour_wide_by_unit(table(spark, root, "air_readings"))
 
 
 def stations_from_measurements(spark: SparkSession, root: str) -> DataFrame:
@@ -241,6 +220,11 @@ def traffic_clean_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _clean_traffic(spark, root)
 
 
+def traffic_drop_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive member, how many raw traffic lines were kept, repeated or dropped for which reason."""
+    return traffic.drop_report(table(spark, root, "traffic_lines"))
+
+
 def mesh_centres(spark: SparkSession, root: str) -> DataFrame:
     """Centre of each distinct grid-square code of the traffic feed."""
     return traffic.mesh_centres(table(spark, root, "traffic_lines"))
@@ -546,12 +530,16 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def landed(root: str, name: str) -> str:
+    """A pattern for a table to stream from, which may be one file or a folder of them."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_air_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Streams the air readings into the long table, drained once, and returns the appended table."""
     prepare(spark)
     run = _run_folder(spark, "air-ingest")
-    stream = air_stream.landed_readings(spark, root, table(spark, root, "air_readings").schema,
-                                        file_glob="air_readings.parquet")
+    stream = air_stream.landed_readings(spark, landed(root, "air_readings"), table(spark, root, "air_readings").schema)
     for q in air_stream.start_air_ingest(stream, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"):
         q.awaitTermination()
     return spark.read.parquet(f"{run}/table").select(*[c for c in air.AIR_COLUMNS if c != "fetched_at"])
@@ -561,8 +549,7 @@ def stream_air_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Streams the air readings through cross-batch deduplication, drained once."""
     prepare(spark)
     run = _run_folder(spark, "air-dedup")
-    stream = air_stream.landed_readings(spark, root, table(spark, root, "air_readings").schema,
-                                        file_glob="air_readings.parquet")
+    stream = air_stream.landed_readings(spark, landed(root, "air_readings"), table(spark, root, "air_readings").schema)
     air_stream.start_air_dedup(stream, f"{run}/candidates", f"{run}/checkpoint").awaitTermination()
     return air_stream.deduplicated(spark, f"{run}/candidates")
 
@@ -571,7 +558,7 @@ def stream_traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     """Streams the traffic lines into hexagon-hour partials, drained once, and merges them."""
     prepare(spark)
     run = _run_folder(spark, "traffic-cell-hour")
-    stream = traffic_stream.landed_lines(spark, root, file_glob="traffic_lines.parquet")
+    stream = traffic_stream.landed_lines(spark, landed(root, "traffic_lines"))
     traffic_stream.start_traffic_cell_hour(stream, f"{run}/partials", f"{run}/checkpoint").awaitTermination()
     return traffic_stream.cell_hours(spark, f"{run}/partials")
 

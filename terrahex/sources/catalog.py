@@ -24,7 +24,7 @@ FEEDS = {
 }
 
 # Country codes and yyyyMMdd or yyyy-MM-dd dates as they appear in stored file names.
-COUNTRY_IN_NAME = r"(?:^|[_\-/])(JP|KR|CN|IN|TW|TH|VN|US)(?:[_\-.]|$)"
+COUNTRY_IN_NAME = r"(?:^|[_\-/])([A-Z]{2})(?:[_\-.]|$)"
 DATES_IN_NAME = r"(\d{4}-?\d{2}-?\d{2})"
 
 
@@ -50,17 +50,15 @@ def data_catalog(spark: SparkSession, root: str, feeds: dict | None = None) -> D
     for feed, (source, time_col) in feeds.items():
         df = spark.read.parquet(f"{base}/{feed}.parquet")
         lo, hi = _observed(df, time_col)
-        profiles.append(df.groupBy(F.input_file_name().alias("path")).agg(
+        file = df.select("*", F.col("_metadata").alias("__file"))
+        profiles.append(file.groupBy(F.col("__file.file_path").alias("path"), F.col("__file.file_size").alias("length"),
+                                     F.col("__file.file_modification_time").alias("modificationTime")).agg(
             F.count("*").alias("rows"), lo.alias("observed_from"), hi.alias("observed_to"))
             .withColumns({"source": F.lit(source), "feed": F.lit(feed), "columns": F.lit(len(df.columns))}))
-    prof = reduce(DataFrame.unionByName, profiles)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").load(base)
-             .select("path", "length", "modificationTime"))
-    j = prof.join(files, "path", "left")
+    files = reduce(DataFrame.unionByName, profiles)
     name = F.element_at(F.split("path", "/"), -1)
     dates = F.regexp_extract_all(name, F.lit(DATES_IN_NAME), 1)
-    return j.select(
+    return files.select(
         "path", name.alias("file_name"), "source", "feed",
         F.regexp_extract("path", COUNTRY_IN_NAME, 1).alias("country"),
         F.round(F.col("length") / (1024 * 1024), 3).alias("size_mb"),

@@ -18,7 +18,7 @@ from terrahex.sources.files import _decode
 
 # Field spellings accepted for each station field, Japanese and English.
 STATION_FIELDS = {
-    "station_id": ["station_id", "point_number", "point_id", "id", "地点番号", "観測地点番号"],
+    "station_id": ["station_id", "point_number", "point_id", "id", "code", "地点番号", "観測地点番号", "観測地点id"],
     "name": ["name", "station_name", "point_name", "地点名", "観測地点名"],
     "latitude": ["latitude", "lat", "緯度"],
     "longitude": ["longitude", "lon", "lng", "経度"],
