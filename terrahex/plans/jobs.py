@@ -368,17 +368,18 @@ def fill_tiered(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- spine, features, spatial
 
-def _station_cells(spark, root, country="JP"):
-    r = table(spark, root, "air_readings").where((F.col("country") == country)
-                                                & cells.valid_point(F.col("latitude"), F.col("longitude")))
-    pts = r.select("latitude", "longitude").distinct()
-    c = cells.index_points(pts, centre=None).select("cell_id").distinct()
-    return cells.add_centre(c).withColumn("country", F.lit(country))
+def _station_cells(spark, root, country=None):
+    r = table(spark, root, "air_readings").where(cells.valid_point(F.col("latitude"), F.col("longitude")))
+    if country:
+        r = r.where(F.col("country") == country)
+    pts = r.select("latitude", "longitude", "country").distinct()
+    c = cells.index_points(pts, centre=None).groupBy("cell_id").agg(F.min("country").alias("country"))
+    return cells.add_centre(c)
 
 
 def cell_hour_spine(spark: SparkSession, root: str) -> DataFrame:
     """Every observed Japanese station hexagon paired with every hour of the first week of 2024."""
-    return unified.cell_hour_spine(_station_cells(spark, root), SPINE_START, SPINE_END)
+    return unified.cell_hour_spine(_station_cells(spark, root, "JP"), SPINE_START, SPINE_END)
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
@@ -463,9 +464,14 @@ def country_assignment(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("box_country") == F.col("reported_country")).alias("matches_reported"))
 
 
-def unified_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship hexagon-hour feature table for Japan, first week of 2024."""
-    spine = cell_hour_spine(spark, root)
+def unified_dataset(spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None,
+                    country: str | None = None) -> DataFrame:
+    """The flagship hexagon-hour feature table, for all countries and the whole period of the air readings unless told otherwise.
+
+    What no source knows stays NULL.
+    """
+    first, last = table(spark, root, "air_readings").agg(F.date_trunc("hour", F.min("datetime")), F.date_trunc("hour", F.max("datetime"))).first()
+    spine = unified.cell_hour_spine(_station_cells(spark, root, country), start or first, end or last)
     tch = traffic_cell_hour(spark, root).drop("prefecture")
     return unified.unified_dataset(
         air_cell_hour(spark, root), weather_cell_hour(spark, root), satellite_weather_cell_hour(spark, root),
