@@ -129,7 +129,7 @@ def write_archives(pages: DataFrame, folder: str, limit_bytes: int = 256 << 20,
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(firsts, "digest").where("page_id != first").select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "first")
     rows = pages.withColumn("first", F.lit(None).cast("long")).union(revisits).withColumn("shard", shard)
-    files = rows.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("first").asc_nulls_last()).mapInArrow(
+    files = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("first").asc_nulls_last()).mapInArrow(
         _write(folder, limit_bytes, date), "shard int, part int, temporary string, records long, bytes long, sha256 string").collect()
 
     manifest = []
