@@ -71,7 +71,8 @@ def _windows(id_name: str, wanted: np.ndarray | None):
                 literal = np.concatenate([[0], np.cumsum(~slot)])
                 good = (row[at] == row[at + WINDOW - 1]) & (literal[at + WINDOW] - literal[at] >= LITERALS)
                 if wanted is not None:
-                    good &= wanted[joined & np.uint64((1 << FILTER_BITS) - 1)]
+                    place = joined & np.uint64((1 << FILTER_BITS) - 1)
+                    good &= (wanted[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
                 at = np.flatnonzero(good)
                 values = np.where(slot, words.hashes, np.uint64(0))[at[:, None] + np.arange(WINDOW)].view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(values.ravel()))
@@ -101,7 +102,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5
     places = items.select(F.col("window").bitwiseAND((1 << FILTER_BITS) - 1).alias("place")).distinct().toPandas()["place"]
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[places.to_numpy(np.int64)] = True
-    found = template_windows(docs.where("doc_id is not null"), "doc_id", wanted)
+    found = template_windows(docs.where("doc_id is not null"), "doc_id", np.packbits(wanted))
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
     matched = found.join(items.select("item_id", "window", F.col("values").alias("originals")), "window")
     # One pair of values for each slot of a window, over all windows of an item that a document has.

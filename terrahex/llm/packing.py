@@ -27,7 +27,7 @@ ISLANDS, EPOCHS, CHILDREN = 3, 2, 6
 #: Sequences with a smaller share of tokens are packed again across groups.
 WELL_FILLED = 0.97
 #: Distinct words whose ids a process remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 
 class WordIds:
