@@ -93,8 +93,8 @@ def template_windows(texts: DataFrame, id_name: str, wanted: np.ndarray | None =
 def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """Returns ``doc_id``, ``item_id``, ``coverage`` and ``exact`` of each benchmark item found in a document.
 
-    An item is found if at least ``share`` of its windows are in the document with consistent values.
-    ``exact`` is true if no value was changed.  ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
+    An item is found if at least ``share`` of its windows are in the document, either with their own values, which
+    makes it ``exact``, or with values that changed consistently.  ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     and ``text``; other columns are ignored.  Texts that are NULL or have fewer than ``WINDOW`` words match nothing.
     Rows without an id are left out.
     """
@@ -107,9 +107,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5
     matched = found.join(items.select("item_id", "window", F.col("values").alias("originals")), "window")
     # One pair of values for each slot of a window, over all windows of an item that a document has.
     pairs = F.filter(F.arrays_zip(F.col("originals").alias("a"), F.col("values").alias("b")), lambda p: p["a"] != 0)
+    unchanged = F.when(F.col("originals") == F.col("values"), F.col("window"))
     per = matched.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("window").alias("hits"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        F.size(F.collect_set("window")).alias("hits"), F.size(F.collect_set(unchanged)).alias("unchanged"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"])))
-    return per.join(sizes, "item_id").withColumn("exact", F.forall("pairs", lambda p: p["a"] == p["b"])).where(
-        (F.col("hits") >= share * F.col("windows")) & (consistent | F.exists("pairs", lambda p: p["a"] == p["b"]))
-    ).select("doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("coverage"), "exact")
+    enough = lambda hits: F.col(hits) >= share * F.col("windows")
+    return per.join(sizes, "item_id").where(enough("unchanged") | (enough("hits") & consistent)).select(
+        "doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("coverage"), enough("unchanged").alias("exact"))

@@ -100,10 +100,12 @@ def test_contamination_with_other_numbers_and_names(spark):
     item = "A train leaves at 9 and Anna walks 12 km to meet it while Anna carries 3 heavy bags along the road"
     changed = item.replace("9", "7").replace("12", "40").replace("Anna", "Maria")
     mixed = item.replace("Anna", "Maria", 1)
-    docs = texts(spark, ["before it. " + item + ". after", "x " + changed, mixed, " ".join(prose(2, 300)), None, ""])
+    docs = texts(spark, ["before it. " + item + ". after", "x " + changed, mixed, " ".join(prose(2, 300)), None, "",
+                         changed.replace("Maria carries", "Clara carries"), changed + ". " + item])
     bench = spark.createDataFrame([(5, item), (6, None), (7, "too short"), (None, item)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.exact for r in decontamination.find_contamination(docs, bench).collect()}
-    assert got[0, 5] and got[1, 5] is False and {d for d, _ in got} <= {0, 1, 2}
+    assert got[0, 5] and got[1, 5] is False and got[7, 5]
+    assert {d for d, _ in got} <= {0, 1, 2, 7}  # the document that renames one person in two ways isn't among them
     assert decontamination.find_contamination(docs.limit(0), bench).count() == 0
 
 
