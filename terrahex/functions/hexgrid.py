@@ -1,39 +1,33 @@
-"""H3-compatible hexagonal cell indexing for Spark DataFrames.
-
-Indexing is vectorised numpy inside Arrow-batched pandas UDFs: one call handles
-a whole batch of rows on an executor.  Callers index distinct coordinates
-(stations, grid nodes, mesh squares) and join the result back wherever the
-feed repeats coordinates, so the Python step grows with the number of places,
-not with the number of readings.  Parent cells are plain bit operations in
-Spark SQL.
-
-The grid is the published H3 design: an icosahedron with 20 gnomonic face
-projections, aperture-7 hexagons that alternate between Class II (even
-resolutions) and Class III (odd resolutions, rotated by asin(sqrt(3/28))),
-122 resolution-0 base cells, and 64-bit indexes printed as 15 lower-case hex
-digits.  Only the 20 face centres and the azimuth of each face's Class II
-i-axis are stated as constants.  The base-cell numbering, the home face of
-each base cell and the face-to-base-cell lookup with its rotations are
-derived from them by the geometric rules in ``_derive_tables``.
+"""Hexagonal cells of the H3 grid for Spark DataFrames.
+
+The grid is that of H3 (https://h3geo.org, Apache License 2.0), whose cell ids are kept, so tables
+can be joined with others that use it.  This module reaches them by a way of its own:
+
+* A point is projected onto the plane of its nearest icosahedron face.  Places in that plane are complex numbers.
+* The hexagons' centres are the Eisenstein integers ``a + b*w`` with ``w = exp(120 degrees)``.  Each finer
+  resolution multiplies them by a number of norm 7, so a cell's digits are remainders modulo that number,
+  and coarser cells are exact quotients.
+* A cell's base cell can be seen from several faces.  How far its digits turn between their views comes from the geometry.
+
+All of it is vectorised numpy in pandas UDFs.  Callers index distinct places and join the cells back,
+so the Python work grows with the number of places.  Parent cells are bit operations in Spark SQL.
 """
 
 from __future__ import annotations
 
-import math
 import sys
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
 
 # Ship this module's code inside the UDFs so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Icosahedron face centres of the H3 grid, (latitude, longitude) in radians, faces 0 to 19.
+#: Centres of the 20 icosahedron faces as H3 lays them, latitude and longitude in radians.
 FACE_CENTRES = (
     (0.803582649718989942, 1.248397419617396099),
     (1.307747883455638156, 2.536945009877921159),
@@ -57,8 +51,8 @@ FACE_CENTRES = (
     (-1.054751253523952054, 1.794075294689396615),
 )
 
-# Azimuth in radians from each face centre of that face's Class II i-axis, faces 0 to 19.
-FACE_I_AXIS_AZIMUTH = (
+#: Azimuth in radians, from each face's centre, of the first axis of its hexagons.
+FACE_AXIS_AZIMUTHS = (
     5.619958268523939882, 5.760339081714187279, 0.780213654393430055,
     0.430469363979999913, 6.130269123335111400, 2.692877706530642877,
     2.982963003477243874, 3.532912002790141181, 3.494305004259568154,
@@ -68,474 +62,218 @@ FACE_I_AXIS_AZIMUTH = (
     3.664438879055192436, 2.361378999196363184,
 )
 
-# Gnomonic length of one resolution-0 hexagon step, and the Class III rotation (radians).
-RES0_GNOMONIC_UNIT = 0.38196601125010500003
-CLASS_III_ROTATION = 0.333473172251832115336090755351601070065900389
-SQRT7 = 2.6457513110645905905016157536392604257102
-SIN60 = math.sqrt(3.0) / 2.0
-TWO_PI = 2.0 * math.pi
-EPSILON = 1e-16
+#: H3's 122 base cells in order: the face that each belongs to, and its place there along the three axes.
+#: Cells two steps from the centre are the icosahedron's corners; they are pentagons.
+BASE_CELLS = (
+    "1:100 2:110 1:000 2:100 0:200 1:110 1:001 2:000 0:100 2:010 1:010 1:011 3:100 3:110 11:200 4:100 "
+    "0:000 6:010 0:001 2:011 7:001 2:001 0:110 6:001 10:200 6:000 3:000 11:100 4:110 3:010 0:011 4:000 "
+    "5:010 0:010 7:010 6:110 7:000 10:100 12:200 6:101 7:101 4:001 3:001 3:011 4:010 6:100 11:000 8:001 "
+    "5:001 14:200 5:000 12:100 5:110 4:011 7:110 7:100 11:010 10:000 13:200 10:001 11:001 9:010 8:010 6:200 "
+    "8:000 9:001 14:100 5:101 11:011 8:101 5:100 12:000 7:200 12:010 10:010 9:000 13:100 16:001 10:011 15:010 "
+    "16:010 9:110 8:110 5:200 8:100 14:000 9:101 14:001 17:001 12:001 16:000 12:011 15:001 15:110 9:100 15:000 "
+    "13:000 8:200 13:010 16:110 19:010 14:010 14:011 17:010 13:001 17:000 16:100 9:200 19:110 15:100 13:011 18:001 "
+    "19:001 17:100 19:000 18:010 17:110 15:200 19:100 18:000 18:110 18:100"
+).split()
+
+#: Distance of neighbouring base cells in the plane that touches a face of the unit sphere.
+STEP = 0.38196601125010500003
+
+#: Mean area of a cell of resolution 8 in km2.
+CELL_AREA_KM2_RES8 = 0.74
 
-# Digit of each unit direction, ijk -> digit = 4i + 2j + k; rotation of a digit by 60 degrees.
-ROTATE_CCW = {0: 0, 1: 5, 5: 4, 4: 6, 6: 2, 2: 3, 3: 1}
-ROTATE_CW = {v: k for k, v in ROTATE_CCW.items()}
-UNIT_IJK = {0: (0, 0, 0), 1: (0, 0, 1), 2: (0, 1, 0), 3: (0, 1, 1), 4: (1, 0, 0), 5: (1, 0, 1), 6: (1, 1, 0)}
+#: The digit of each direction, from the first axis on in turns of 60 degrees, and its Eisenstein integer.
+DIGITS = np.array([4, 6, 2, 3, 1, 5])
+STEPS = np.array([(1, 0), (1, 1), (0, 1), (-1, 0), (-1, -1), (0, -1)])
+W = np.exp(2j * np.pi / 3)
+SIXTH = np.exp(1j * np.pi / 3 * np.arange(6))
+#: What odd and even resolutions multiply the one before by, and the remainder of ``w`` modulo that number.
+FACTORS = {1: ((2, -1), 2), 0: ((3, 1), 4)}
+SCALE = np.cumprod([1, *(complex(a + b * W) for r in range(1, 16) for (a, b), _ in [FACTORS[r % 2]])])
+#: Directions of a pentagon's five neighbours, counterclockwise from its own face; the sixth is missing.
+PENTAGON = np.array([3, 5, 0, 1, 2])
 
-# Mean hexagon area at resolution 8 in km2, the figure used for area estimates.
-CELL_AREA_KM2_RES8 = 0.74
 
+def _times(a, b, factor):
+    """The product of Eisenstein integers; ``w * w = -1 - w``."""
+    c, d = factor
+    return a * c - b * d, a * d + b * c - b * d
 
-# ---------------------------------------------------------------------------
-# Table derivation (plain Python, runs once on the driver, a few milliseconds)
-# ---------------------------------------------------------------------------
 
-def _vec(lat, lng):
-    return (math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat))
+def _vectors(lat, lng):
+    return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], -1)
 
 
-def _azimuth(lat1, lng1, lat2, lng2):
-    return math.atan2(
-        math.cos(lat2) * math.sin(lng2 - lng1),
-        math.cos(lat1) * math.sin(lat2) - math.sin(lat1) * math.cos(lat2) * math.cos(lng2 - lng1),
-    )
+def _frames():
+    """Each face's centre on the unit sphere and the two axes of its plane."""
+    (lat, lng), azimuth = np.array(FACE_CENTRES).T, np.array(FACE_AXIS_AZIMUTHS)[:, None]
+    centre = _vectors(lat, lng)
+    north, east = _vectors(lat + np.pi / 2, lng), _vectors(0 * lat, lng + np.pi / 2)
+    first = np.cos(azimuth) * north + np.sin(azimuth) * east
+    return centre, first, np.cross(centre, first)
 
 
-def _destination(lat, lng, az, dist):
-    la = math.asin(math.sin(lat) * math.cos(dist) + math.cos(lat) * math.sin(dist) * math.cos(az))
-    lo = lng + math.atan2(math.sin(az) * math.sin(dist) * math.cos(lat), math.cos(dist) - math.sin(lat) * math.sin(la))
-    return la, (lo + math.pi) % TWO_PI - math.pi
+CENTRES, FIRST, SECOND = _frames()
 
 
-def _ijk_xy(i, j, k):
-    return i - 0.5 * j - 0.5 * k, (j - k) * SIN60
+def _on_plane(face, points):
+    """Where rays through points of the sphere meet the plane of a face, in steps of base cells."""
+    dot = lambda axis: (points * axis[face]).sum(-1)
+    return (dot(FIRST) + 1j * dot(SECOND)) / dot(CENTRES) / STEP
 
 
-def _face_point(face, x, y):
-    """Sphere point of hex2d (x, y) on a face at resolution 0."""
-    r = math.hypot(x, y)
-    if r < 1e-12:
-        return FACE_CENTRES[face]
-    theta = math.atan2(y, x)
-    az = (FACE_I_AXIS_AZIMUTH[face] - theta) % TWO_PI
-    return _destination(FACE_CENTRES[face][0], FACE_CENTRES[face][1], az, math.atan(r * RES0_GNOMONIC_UNIT))
+def _on_sphere(face, z):
+    z = np.asarray(z)[..., None] * STEP
+    points = CENTRES[face] + z.real * FIRST[face] + z.imag * SECOND[face]
+    return points / np.linalg.norm(points, axis=-1, keepdims=True)
 
 
-def _normalize(i, j, k):
-    m = min(i, j, k)
-    return i - m, j - m, k - m
+def _views():
+    """Which base cell each face sees at each place, and how its digits turn.
 
+    ``base[face, place]`` and ``turns[face, place, digit]`` lead from a face's view to the cell's own; turns depend
+    on the first digit other than 0, as pentagons lack a direction.  ``seen[base]`` lists the views of a base cell as
+    (face, place, turns back by the first digit in the cell's own view); -1 marks what a view can't show.
+    """
+    home = np.array([int(c.split(":")[0]) for c in BASE_CELLS])
+    at = np.array([[int(x) for x in c.split(":")[1]] for c in BASE_CELLS]) @ np.array([1, W, W * W])
+    centres = _on_sphere(home, at)
+    base, turns = np.zeros((20, 25), int), np.zeros((20, 25, 7), int)
+    seen = [[] for _ in BASE_CELLS]
+    for face in range(20):
+        for a, b in ((a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a - b) <= 2):
+            place, z = 5 * a + b + 12, a + b * W
+            own = int((centres @ _on_sphere(face, z)).argmax())
+            back = np.zeros(7, int)
+            if abs(at[own]) > 1.9:
+                axis, h, f = centres[own], CENTRES[home[own]], CENTRES[face]
+                angle = np.arctan2(axis @ np.cross(h, f), h @ f - (axis @ h) * (axis @ f))
+                sector, inward = round(angle / (2 * np.pi / 5)), round(np.angle(-z) / (np.pi / 3))
+                for direction, digit in enumerate(DIGITS):
+                    aside = (direction - inward + 3) % 6 - 3
+                    turns[face, place, digit] = (PENTAGON[(sector + aside) % 5] - direction) % 6
+                back[1] = -1
+                for i, direction in enumerate(PENTAGON):
+                    aside = (i - sector + 2) % 5 - 2
+                    back[DIGITS[direction]] = (inward + aside - direction) % 6 if abs(aside) < 2 else -1
+            else:
+                ahead = _on_plane(home[own], _on_sphere(face, np.array([z, z + 1e-4])))
+                turn = round(np.angle(ahead[1] - ahead[0]) / (np.pi / 3)) % 6
+                turns[face, place], back = turn, np.full(7, -turn % 6)
+            base[face, place] = own
+            seen[own].append((face, z, back))
+    most = max(map(len, seen))
+    seen = [s + [(s[0][0], s[0][1], np.full(7, -1))] * (most - len(s)) for s in seen]
+    return base, turns, *(np.array([[v[i] for v in s] for s in seen]) for i in range(3))
+
+
+BASE, TURNS, SEEN_FACE, SEEN_AT, SEEN_TURNS = _views()
+#: Each digit after so many turns of 60 degrees.
+TURNED = np.zeros((6, 7), int)
+TURNED[:, DIGITS] = DIGITS[np.add.outer(np.arange(6), np.arange(6)) % 6]
+
+
+def _nearest(z):
+    """The Eisenstein integer nearest to each complex number: one of the four corners around it."""
+    b = z.imag / W.imag
+    low = np.floor(np.stack([z.real + b / 2, b])).astype(np.int64)
+    corners = low[:, None] + np.array([[0, 1, 0, 1], [0, 0, 1, 1]])[:, :, None]
+    best = np.abs(corners[0] + corners[1] * W - z).argmin(0)
+    return corners[:, best, np.arange(len(z))]
+
+
+def _cells_at(points, res: int):
+    """Ids of the cells that hold points of the unit sphere."""
+    face = (points @ CENTRES.T).argmax(1)
+    a, b = _nearest(_on_plane(face, points) * SCALE[res])
+    digits, lead = [], np.zeros(len(face), int)
+    for r in range(res, 0, -1):
+        factor, w = FACTORS[r % 2]
+        digit_of, step_of = np.zeros(7, int), np.zeros((7, 2), int)
+        remainders = (STEPS @ (1, w)) % 7
+        digit_of[remainders], step_of[remainders] = DIGITS, STEPS
+        remainder = (a + b * w) % 7
+        digits.append(digit_of[remainder])
+        lead = np.where(remainder > 0, digits[-1], lead)
+        # Dividing by a number of norm 7 is multiplying by its conjugate, that of the other resolutions.
+        a, b = (x // 7 for x in _times(a - step_of[remainder, 0], b - step_of[remainder, 1], FACTORS[1 - r % 2][0]))
+    place = 5 * a + b + 12
+    turns = TURNS[face, place, lead]
+    cells = (1 << 59 | res << 52 | (1 << 3 * (15 - res)) - 1) + (BASE[face, place] << 45)
+    for r, digit in zip(range(res, 0, -1), digits):
+        cells += TURNED[turns, digit] << 3 * (15 - r)
+    return cells
+
+
+def cells_of(lat, lng, res: int):
+    """Ids of the cells that hold points in degrees, as integers; -1 where a point is missing or out of range."""
+    lat, lng = np.asarray(lat, float), np.asarray(lng, float)
+    good = (np.abs(lat) <= 90) & (np.abs(lng) <= 180)
+    return np.where(good, _cells_at(_vectors(*np.radians(np.where(good, [lat, lng], 0))), res), -1)
+
+
+def _centres(cells):
+    """The face that holds each cell's centre, the centre's place in its plane, and the cell's resolution."""
+    res, base = cells >> 52 & 15, cells >> 45 & 127
+    step_of = np.zeros((8, 2), int)
+    step_of[DIGITS] = STEPS
+    a, b, lead = (np.zeros(len(cells), np.int64) for _ in range(3))
+    for r in range(1, int(res.max(initial=0)) + 1):
+        digit = np.where(r <= res, cells >> 3 * (15 - r) & 7, 0)
+        finer = _times(a, b, FACTORS[r % 2][0])
+        a, b = (np.where(r <= res, x + step_of[digit, i], old) for i, (x, old) in enumerate(zip(finer, (a, b))))
+        lead = np.where(lead == 0, digit, lead)
+    turns = SEEN_TURNS[base, :, lead]
+    z = SEEN_AT[base] + ((a + b * W) / SCALE[res])[:, None] * SIXTH[turns]
+    # A face ends one step from its centre; the view that is deepest inside its face is the true one.
+    outside = (z[..., None] * SIXTH[[1, 3, 5]].conj()).real.max(-1)
+    best = np.where(turns < 0, np.inf, outside).argmin(1)
+    return SEEN_FACE[base, best], z[np.arange(len(cells)), best], res
+
+
+def _degrees(points):
+    return np.degrees(np.arcsin(np.clip(points[..., 2], -1, 1))), np.degrees(np.arctan2(points[..., 1], points[..., 0]))
+
+
+def centres_of(cells):
+    """Latitudes and longitudes in degrees of cells' centres; NaN for ids below 0."""
+    face, z, _ = _centres(np.maximum(cells, 0))
+    return tuple(np.where(cells >= 0, x, np.nan) for x in _degrees(_on_sphere(face, z)))
+
+
+def neighbours_of(cells):
+    """For each cell, the six cells around it; those of a pentagon name one twice or itself."""
+    face, z, res = _centres(cells)
+    around = _on_sphere(face[:, None], z[:, None] + SIXTH / SCALE[res][:, None])
+    out = np.empty((len(cells), 6), np.int64)
+    for r in np.unique(res):
+        out[res == r] = _cells_at(around[res == r].reshape(-1, 3), int(r)).reshape(-1, 6)
+    return out
 
-def _i_axis_azimuth(face, ijk):
-    x, y = _ijk_xy(*ijk)
-    a = _face_point(face, x, y)
-    b = _face_point(face, x + 1e-6, y)
-    return _azimuth(a[0], a[1], b[0], b[1])
 
+def to_text(cells) -> list[str | None]:
+    return [format(c, "x") if c >= 0 else None for c in cells.tolist()]
 
-@lru_cache(maxsize=1)
-def _derive_tables():
-    """Derive base cells, home faces and the face lookup from the face constants.
 
-    Rules: resolution-0 cell centres are the face centres, the points one step
-    along each axis, the edge midpoints and the 12 icosahedron vertices.  Base
-    cells are numbered by decreasing latitude.  A vertex (pentagon) cell's home
-    is the lowest face that sees it at ijk (2,0,0); an edge cell's home prefers
-    the face that sees it at (1,1,0), then (0,1,1), then the lower face.  A
-    lookup's rotation is the number of 60-degree turns between the face's axes
-    and the home face's axes at the cell centre; around a pentagon the turns
-    follow the cell's sector, with the deleted k-axis sequence between the
-    last sector and the home face.
-    """
-    inside = [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 0), (0, 1, 1), (1, 0, 1), (2, 0, 0), (0, 2, 0), (0, 0, 2)]
-    found = []  # [vector, [(face, ijk), ...]]
-    for f in range(20):
-        for ijk in inside:
-            v = _vec(*_face_point(f, *_ijk_xy(*ijk)))
-            for entry in found:
-                if sum((a - b) ** 2 for a, b in zip(entry[0], v)) < 1e-18:
-                    entry[1].append((f, ijk))
-                    break
-            else:
-                found.append([v, [(f, ijk)]])
-    found.sort(key=lambda e: -e[0][2])
-    centres = [e[0] for e in found]
-    seen_at = [e[1] for e in found]
-    pentagon = [len(s) == 5 for s in seen_at]
-
-    def home_priority(entry):
-        f, ijk = entry
-        rank = {(2, 0, 0): 0, (1, 1, 0): 0, (0, 1, 1): 1, (1, 0, 1): 2}.get(ijk, 0 if max(ijk) < 2 else 9)
-        return rank, f
-
-    home = [min(s, key=home_priority) for s in seen_at]
-    polar = [p and all(ijk == (2, 0, 0) for _, ijk in s) for p, s in zip(pentagon, seen_at)]
-
-    def sector(bc, f, ijk):
-        h, _ = home[bc]
-        lat, lng = _face_point(f, *_ijk_xy(*ijk))
-        d = _azimuth(lat, lng, *FACE_CENTRES[f]) - _azimuth(lat, lng, *FACE_CENTRES[h])
-        return round((d / (TWO_PI / 5)) % 5) % 5
-
-    lookup_bc, lookup_rot = [], []
-    cw_offset = [[0] * 20 for _ in range(122)]
-    for f in range(20):
-        for i in range(3):
-            for j in range(3):
-                for k in range(3):
-                    n = _normalize(i, j, k)
-                    v = _vec(*_face_point(f, *_ijk_xy(*n)))
-                    bc = min(range(122), key=lambda b: sum((a - c) ** 2 for a, c in zip(centres[b], v)))
-                    h, hijk = home[bc]
-                    if pentagon[bc]:
-                        s = sector(bc, f, n)
-                        x, y = _ijk_xy(*n)
-                        toward_centre = round(math.degrees(math.atan2(-y, -x))) % 360
-                        if polar[bc]:
-                            target = 180 + 60 * (5 - s)
-                        else:
-                            target = {0: 180, 1: 120, 2: 60, 3: 0, 4: 240}[s]
-                            if s in (1, 3):
-                                cw_offset[bc][f] = 1
-                        rot = ((target - toward_centre) // 60) % 6
-                    else:
-                        turn = (_i_axis_azimuth(h, hijk) - _i_axis_azimuth(f, n)) / (math.pi / 3)
-                        rot = round(turn % 6) % 6
-                    lookup_bc.append(bc)
-                    lookup_rot.append(rot)
-
-    # Total 60-degree turns applied to a pentagon's digits, by (leading digit, rotation, cw-offset face).
-    pent_turns = []
-    for lead in range(7):
-        for rot in range(6):
-            for cw in range(2):
-                d, turns = lead, 0
-                if d == 1:
-                    d, turns = (ROTATE_CW[d], -1) if cw else (ROTATE_CCW[d], 1)
-                for _ in range(rot):
-                    d, turns = ROTATE_CCW[d], turns + 1
-                    if d == 1:
-                        d, turns = ROTATE_CCW[d], turns + 1
-                pent_turns.append(turns % 6)
-
-    rotate_n = []
-    for t in range(6):
-        for d in range(7):
-            x = d
-            for _ in range(t):
-                x = ROTATE_CCW[x]
-            rotate_n.append(x)
-
-    # Neighbouring face across each edge: (face, translation ijk at resolution 0, ccw turns).
-    # Quadrant 1 is the edge between the i and j vertices, 2 between k and i, 3 between j and k.
-    def vertex_id(f, ijk):
-        v = _vec(*_face_point(f, *_ijk_xy(*ijk)))
-        return min(range(122), key=lambda b: sum((a - c) ** 2 for a, c in zip(centres[b], v)))
-
-    corners = {(f, c): vertex_id(f, c) for f in range(20) for c in ((2, 0, 0), (0, 2, 0), (0, 0, 2))}
-    neighbours = []
-    for f in range(20):
-        row = [(f, (0, 0, 0), 0)]
-        for a, b in (((2, 0, 0), (0, 2, 0)), ((0, 0, 2), (2, 0, 0)), ((0, 2, 0), (0, 0, 2))):
-            va, vb = corners[(f, a)], corners[(f, b)]
-            g = next(g for g in range(20) if g != f and {va, vb} <= {corners[(g, c)] for c in ((2, 0, 0), (0, 2, 0), (0, 0, 2))})
-            ga = next(c for c in ((2, 0, 0), (0, 2, 0), (0, 0, 2)) if corners[(g, c)] == va)
-            gb = next(c for c in ((2, 0, 0), (0, 2, 0), (0, 0, 2)) if corners[(g, c)] == vb)
-            (ax, ay), (bx, by) = _ijk_xy(*a), _ijk_xy(*b)
-            (gax, gay), (gbx, gby) = _ijk_xy(*ga), _ijk_xy(*gb)
-            ang = math.atan2(gby - gay, gbx - gax) - math.atan2(by - ay, bx - ax)
-            n = round(ang / (math.pi / 3)) % 6
-            c, s_ = math.cos(n * math.pi / 3), math.sin(n * math.pi / 3)
-            tx, ty = gax - (c * ax - s_ * ay), gay - (s_ * ax + c * ay)
-            tj = round(ty / SIN60)
-            ti = round(tx + 0.5 * tj)
-            row.append((g, _normalize(ti, tj, 0), n))
-        neighbours.append(row)
-
-    return {
-        "neighbour_face": [[r[0] for r in row] for row in neighbours],
-        "neighbour_ijk": [[r[1] for r in row] for row in neighbours],
-        "neighbour_rot": [[r[2] for r in row] for row in neighbours],
-        "lookup_bc": lookup_bc,
-        "lookup_rot": lookup_rot,
-        "pentagon": [int(p) for p in pentagon],
-        "home_face": [h[0] for h in home],
-        "home_ijk": [h[1] for h in home],
-        "cw_offset": [c for row in cw_offset for c in row],
-        "pent_turns": pent_turns,
-        "rotate_n": rotate_n,
-    }
-
-
-# ---------------------------------------------------------------------------
-# Vectorised numpy kernels
-# ---------------------------------------------------------------------------
-
-_FACE_LAT = np.array([c[0] for c in FACE_CENTRES])
-_FACE_LNG = np.array([c[1] for c in FACE_CENTRES])
-_FACE_AZ = np.array(FACE_I_AXIS_AZIMUTH)
-_FACE_VEC = np.stack([np.cos(_FACE_LAT) * np.cos(_FACE_LNG), np.cos(_FACE_LAT) * np.sin(_FACE_LNG), np.sin(_FACE_LAT)], axis=1)
-
-
-_TABLES = {k: np.array(v, dtype=np.int64) for k, v in _derive_tables().items()}
-_TABLES["home_ijk"] = _TABLES["home_ijk"].reshape(122, 3)
-
-
-def _np_tables():
-    return _TABLES
-
-
-def _np_norm(i, j, k):
-    m = np.minimum(np.minimum(i, j), k)
-    return i - m, j - m, k - m
-
-
-def _np_lround(x):
-    return np.where(x >= 0, np.floor(x + 0.5), -np.floor(-x + 0.5)).astype(np.int64)
-
-
-def _np_face_hex(lat, lng, res):
-    """Nearest face and hex2d (x, y) at ``res`` for points in radians."""
-    cl = np.cos(lat)
-    p = np.stack([cl * np.cos(lng), cl * np.sin(lng), np.sin(lat)], axis=1)
-    sqd_all = ((p[:, None, :] - _FACE_VEC[None, :, :]) ** 2).sum(axis=2)
-    face = np.argmin(sqd_all, axis=1)
-    sqd = sqd_all[np.arange(len(face)), face]
-    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
-    az = np.arctan2(np.cos(lat) * np.sin(lng - flng), np.cos(flat) * np.sin(lat) - np.sin(flat) * np.cos(lat) * np.cos(lng - flng))
-    theta = np.mod(_FACE_AZ[face] - np.mod(az, TWO_PI), TWO_PI)
-    if res % 2 == 1:
-        theta = np.mod(theta - CLASS_III_ROTATION, TWO_PI)
-    r = np.tan(np.arccos(np.clip(1.0 - sqd / 2.0, -1.0, 1.0))) / RES0_GNOMONIC_UNIT
-    for _ in range(res):
-        r = r * SQRT7
-    return face, r * np.cos(theta), r * np.sin(theta)
-
-
-def _np_hex_ijk(x, y):
-    """Hexagon containing hex2d (x, y), as normalised ijk."""
-    a1, a2 = np.abs(x), np.abs(y)
-    x2 = a2 / SIN60
-    x1 = a1 + x2 / 2.0
-    m1, m2 = np.floor(x1), np.floor(x2)
-    r1, r2 = x1 - m1, x2 - m2
-    lo = r1 < 0.5
-    i = np.where(lo,
-                 np.where(r1 < 1.0 / 3.0, m1, np.where(((1.0 - r1) <= r2) & (r2 < 2.0 * r1), m1 + 1, m1)),
-                 np.where(r1 < 2.0 / 3.0, np.where(((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1)), m1, m1 + 1), m1 + 1))
-    j = np.where(lo,
-                 np.where(r1 < 1.0 / 3.0, np.where(r2 < (1.0 + r1) / 2.0, m2, m2 + 1), np.where(r2 < (1.0 - r1), m2, m2 + 1)),
-                 np.where(r1 < 2.0 / 3.0, np.where(r2 < (1.0 - r1), m2, m2 + 1), np.where(r2 < r1 / 2.0, m2, m2 + 1)))
-    i, j = i.astype(np.int64), j.astype(np.int64)
-    even = (j % 2) == 0
-    folded = np.where(even, i - 2 * (i - j // 2), i - (2 * (i - (j + 1) // 2) + 1))
-    i = np.where(x < 0, folded, i)
-    neg = y < 0
-    i = np.where(neg, i - (2 * j + 1) // 2, i)
-    j = np.where(neg, -j, j)
-    return _np_norm(i, j, np.zeros_like(i))
-
-
-def _np_hex_geo(face, i, j, k, res):
-    """Centre (lat, lng) in degrees of hex ijk on ``face`` at ``res``."""
-    x = (i - k) - 0.5 * (j - k)
-    y = (j - k) * SIN60
-    r = np.hypot(x, y)
-    for _ in range(res):
-        r = r / SQRT7
-    r = np.arctan(r * RES0_GNOMONIC_UNIT)
-    theta = np.arctan2(y, x)
-    if res % 2 == 1:
-        theta = np.mod(theta + CLASS_III_ROTATION, TWO_PI)
-    theta = np.mod(_FACE_AZ[face] - theta, TWO_PI)
-    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
-    sinlat = np.clip(np.sin(flat) * np.cos(r) + np.cos(flat) * np.sin(r) * np.cos(theta), -1.0, 1.0)
-    lat = np.arcsin(sinlat)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        sinlng = np.clip(np.sin(theta) * np.sin(r) / np.cos(lat), -1.0, 1.0)
-        coslng = np.clip((np.cos(r) - np.sin(flat) * np.sin(lat)) / np.cos(flat) / np.cos(lat), -1.0, 1.0)
-    lng = flng + np.arctan2(sinlng, coslng)
-    lng = np.where(lng > math.pi, lng - TWO_PI, np.where(lng < -math.pi, lng + TWO_PI, lng))
-    pole = np.abs(np.abs(lat) - math.pi / 2) < EPSILON
-    lng = np.where(pole, 0.0, lng)
-    small = r < EPSILON
-    lat = np.where(small, flat, lat)
-    lng = np.where(small, flng, lng)
-    return np.degrees(lat), np.degrees(lng)
-
-
-def _np_index(face, i, j, k, res):
-    """H3 index (int64) of face ijk coordinates at ``res``; -1 where out of range."""
-    t = _np_tables()
-    digits = np.zeros((len(face), max(res, 1)), dtype=np.int64)
-    for r in range(res - 1, -1, -1):
-        ii, jj = i - k, j - k
-        if (r + 1) % 2 == 1:
-            pi_, pj_ = _np_lround((3 * ii - jj) / 7.0), _np_lround((ii + 2 * jj) / 7.0)
-        else:
-            pi_, pj_ = _np_lround((2 * ii + jj) / 7.0), _np_lround((3 * jj - ii) / 7.0)
-        pi_, pj_, pk_ = _np_norm(pi_, pj_, np.zeros_like(pi_))
-        if (r + 1) % 2 == 1:
-            ci, cj, ck = 3 * pi_ + pj_, 3 * pj_ + pk_, pi_ + 3 * pk_
-        else:
-            ci, cj, ck = 3 * pi_ + pk_, pi_ + 3 * pj_, pj_ + 3 * pk_
-        ci, cj, ck = _np_norm(ci, cj, ck)
-        di, dj, dk = _np_norm(i - ci, j - cj, k - ck)
-        digits[:, r] = di * 4 + dj * 2 + dk
-        i, j, k = pi_, pj_, pk_
-    valid = (i <= 2) & (j <= 2) & (k <= 2)
-    idx = np.where(valid, face * 27 + np.minimum(i, 2) * 9 + np.minimum(j, 2) * 3 + np.minimum(k, 2), 0)
-    bc = t["lookup_bc"][idx]
-    rot = t["lookup_rot"][idx]
-    lead = np.zeros(len(face), dtype=np.int64)
-    for r in range(res - 1, -1, -1):
-        lead = np.where(digits[:, r] != 0, digits[:, r], lead)
-    cw = t["cw_offset"][bc * 20 + face]
-    turns = np.where(t["pentagon"][bc] == 1, t["pent_turns"][(lead * 6 + rot) * 2 + cw], rot)
-    h = np.full(len(face), (1 << 59) | (res << 52), dtype=np.int64) + (bc << 45)
-    for r in range(1, 16):
-        d = t["rotate_n"][turns * 7 + digits[:, r - 1]] if r <= res else 7
-        h = h + (np.int64(1) * d << (3 * (15 - r)))
-    return np.where(valid, h, -1)
-
-
-def _np_latlng_to_cell(lat_deg, lng_deg, res):
-    lat = np.asarray(lat_deg, dtype=float)
-    lng = np.asarray(lng_deg, dtype=float)
-    ok = np.isfinite(lat) & np.isfinite(lng) & (lat >= -90) & (lat <= 90) & (lng >= -180) & (lng <= 180)
-    la = np.radians(np.where(ok, lat, 0.0))
-    lo = np.radians(np.where(ok, lng, 0.0))
-    face, x, y = _np_face_hex(la, lo, res)
-    i, j, k = _np_hex_ijk(x, y)
-    h = _np_index(face, i, j, k, res)
-    return np.where(ok, h, -1)
-
-
-def _np_refine(lat, lng, res):
-    """Re-express approximate centres on the face that holds them."""
-    face, x, y = _np_face_hex(np.radians(lat), np.radians(lng), res)
-    i, j, k = _np_hex_ijk(x, y)
-    return _np_hex_geo(face, i, j, k, res)
-
-
-def _np_rot_ccw(i, j, k):
-    return _np_norm(i + k, i + j, j + k)
-
-
-def _np_rot_cw(i, j, k):
-    return _np_norm(i + j, j + k, i + k)
-
-
-def _np_overage(face, i, j, k, res, pent_leading4):
-    """Moves Class II coordinates that lie beyond their face onto the neighbouring face."""
-    t = _np_tables()
-    max_dim = 2 * 7 ** (res // 2)
-    unit = 7 ** (res // 2)
-    over = (i + j + k) > max_dim
-    quad = np.where(k > 0, np.where(j > 0, 3, 2), 1)
-    turn = over & (quad == 2) & pent_leading4
-    ti, tj, tk = _np_rot_cw(i - max_dim, j, k)
-    ti, tj, tk = _np_norm(ti + max_dim, tj, tk)
-    i, j, k = np.where(turn, ti, i), np.where(turn, tj, j), np.where(turn, tk, k)
-    nface = t["neighbour_face"][face, quad]
-    nrot = t["neighbour_rot"][face, quad]
-    trans = t["neighbour_ijk"][face, quad] * unit
-    ni, nj, nk = i, j, k
-    for step in range(5):
-        ri, rj, rk = _np_rot_ccw(ni, nj, nk)
-        m = nrot > step
-        ni, nj, nk = np.where(m, ri, ni), np.where(m, rj, nj), np.where(m, rk, nk)
-    ni, nj, nk = _np_norm(ni + trans[:, 0], nj + trans[:, 1], nk + trans[:, 2])
-    return (np.where(over, nface, face), np.where(over, ni, i), np.where(over, nj, j), np.where(over, nk, k), over)
-
-
-def _np_cell_to_latlng(h):
-    """Centres in degrees of int64 H3 indexes (any mix of resolutions)."""
-    t = _np_tables()
-    h = np.asarray(h, dtype=np.int64)
-    out_lat = np.full(len(h), np.nan)
-    out_lng = np.full(len(h), np.nan)
-    res_all = (h >> 52) & 15
-    for res in np.unique(res_all[h > 0]):
-        sel = (res_all == res) & (h > 0)
-        hh = h[sel]
-        res = int(res)
-        bc = (hh >> 45) & 127
-        pent = t["pentagon"][bc] == 1
-        digits = [((hh >> (3 * (15 - r))) & 7) for r in range(1, res + 1)]
-
-        def leading(ds):
-            lead = np.zeros(len(hh), dtype=np.int64)
-            for d in reversed(ds):
-                lead = np.where(d != 0, d, lead)
-            return lead
-
-        turn_cw = pent & (leading(digits) == 5)
-        cw_map = np.array([ROTATE_CW[d] for d in range(7)], dtype=np.int64)
-        digits = [np.where(turn_cw, cw_map[d], d) for d in digits]
-        face = t["home_face"][bc]
-        i, j, k = t["home_ijk"][bc, 0], t["home_ijk"][bc, 1], t["home_ijk"][bc, 2]
-        for r, d in enumerate(digits, start=1):
-            if r % 2 == 1:
-                i, j, k = 3 * i + j, 3 * j + k, i + 3 * k
-            else:
-                i, j, k = 3 * i + k, i + 3 * j, j + 3 * k
-            i = i + np.isin(d, (4, 5, 6))
-            j = j + np.isin(d, (2, 3, 6))
-            k = k + np.isin(d, (1, 3, 5))
-            i, j, k = _np_norm(i, j, k)
-        oi, oj, ok = i, j, k
-        res2 = res
-        if res % 2 == 1:
-            i, j, k = _np_norm(3 * i + k, i + 3 * j, j + 3 * k)
-            res2 = res + 1
-        lead4 = pent & (leading(digits) == 4)
-        face, i, j, k, over = _np_overage(face, i, j, k, res2, lead4)
-        again = over & pent
-        for _ in range(4):
-            f2, i2, j2, k2, o2 = _np_overage(face, i, j, k, res2, np.zeros(len(hh), dtype=bool))
-            m = again & o2
-            face, i, j, k = np.where(m, f2, face), np.where(m, i2, i), np.where(m, j2, j), np.where(m, k2, k)
-            again = m
-        if res % 2 == 1:
-            ui, uj = i - k, j - k
-            ui, uj, uk = _np_norm(_np_lround((2 * ui + uj) / 7.0), _np_lround((3 * uj - ui) / 7.0), np.zeros_like(ui))
-            i, j, k = np.where(over, ui, oi), np.where(over, uj, oj), np.where(over, uk, ok)
-        lat, lng = _np_hex_geo(face, i, j, k, res)
-        out_lat[sel], out_lng[sel] = lat, lng
-    return out_lat, out_lng
-
-
-def _hex_str(h):
-    return [format(int(v), "x") if v > 0 else None for v in h]
-
-
-def _parse_hex(s: pd.Series):
-    return np.array([int(v, 16) if isinstance(v, str) and v else -1 for v in s], dtype=np.int64)
-
-
-# ---------------------------------------------------------------------------
-# Spark column functions
-# ---------------------------------------------------------------------------
-
-def _cell_udf(res: int):
-    @F.pandas_udf(T.StringType())
-    def cell_of(lat: pd.Series, lng: pd.Series) -> pd.Series:
-        return pd.Series(_hex_str(_np_latlng_to_cell(lat.to_numpy(dtype=float, na_value=np.nan), lng.to_numpy(dtype=float, na_value=np.nan), res)))
-    return cell_of
+def _from_text(cells: pd.Series):
+    return np.array([int(c, 16) if c else -1 for c in cells], np.int64)
 
 
-_CENTRE_TYPE = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
+_POINT = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
 
 
-@F.pandas_udf(_CENTRE_TYPE)
+@F.pandas_udf(_POINT)
 def _centre_udf(cell: pd.Series) -> pd.DataFrame:
-    lat, lng = _np_cell_to_latlng(_parse_hex(cell))
-    return pd.DataFrame({"lat": lat, "lng": lng})
+    return pd.DataFrame(dict(zip(("lat", "lng"), centres_of(_from_text(cell)))))
 
 
 def latlng_to_cell(lat: Column, lng: Column, res: int = 8) -> Column:
-    """H3 cell (15-digit lower-case hex) of points in degrees; NULL when out of range."""
-    return _cell_udf(res)(lat.cast("double"), lng.cast("double"))
+    """H3 cell (15 lower-case hex digits) of points in degrees; NULL where missing or out of range."""
+
+    @F.pandas_udf(T.StringType())
+    def cell_of(lat: pd.Series, lng: pd.Series) -> pd.Series:
+        return pd.Series(to_text(cells_of(lat.to_numpy(float, na_value=np.nan), lng.to_numpy(float, na_value=np.nan), res)), dtype=object)
+
+    return cell_of(lat.cast("double"), lng.cast("double"))
 
 
 def cell_centre(cell: Column) -> Column:
@@ -569,125 +307,39 @@ def parent_cell(cell: Column, child_res: int, parent_res: int) -> Column:
     return F.lower(F.hex(p))
 
 
-def ring_offsets(k: int):
-    """Planar ijk offsets (di, dj, 0) at hex grid distance 1..k, with that distance."""
-    out = []
-    for di in range(-k, k + 1):
-        for dj in range(-k, k + 1):
-            dist = max(_normalize(di, dj, 0))
-            if 1 <= dist <= k:
-                out.append((di, dj, dist))
-    return out
-
-
-def _np_disk(h, k):
-    """For each int64 cell: arrays of neighbour cells within k rings and their ring.
-
-    Each ring is the neighbours of the last one, so none is lost where two faces of the grid meet.
-    """
-    rings = [{int(c): 0} for c in h]
-    for ring in range(1, k + 1):
-        last = sorted({c for seen in rings for c, r in seen.items() if r == ring - 1})
-        near = dict(zip(last, _np_neighbors(np.array(last, dtype=np.int64)))) if last else {}
-        for seen in rings:
-            for c in [c for c, r in seen.items() if r == ring - 1]:
-                for other in near[c]:
-                    seen.setdefault(other, ring)
-    out = [{c: r for c, r in seen.items() if r} for seen in rings]
-    return [[format(c, "x") for c in seen] for seen in out], [list(seen.values()) for seen in out]
-
-
-def _np_neighbors(h):
-    """The cells that touch each int64 cell."""
-    offs = ring_offsets(1)
-    res_all = (h >> 52) & 15
-    cells = [[] for _ in h]
-    lat, lng = _np_cell_to_latlng(h)
-    for res in np.unique(res_all):
-        sel = np.nonzero(res_all == res)[0]
-        res = int(res)
-        face, x, y = _np_face_hex(np.radians(lat[sel]), np.radians(lng[sel]), res)
-        i, j, kk = _np_hex_ijk(x, y)
-        for di, dj, _ in offs:
-            ni, nj, nk = _np_norm(i + di, j + dj, kk)
-            nlat, nlng = _np_hex_geo(face, ni, nj, nk, res)
-            nh = _np_latlng_to_cell(nlat, nlng, res)
-            for pos, row in enumerate(sel):
-                if nh[pos] > 0 and nh[pos] != h[row]:
-                    cells[row].append(nh[pos])
-    return [sorted(set(map(int, cs))) for cs in cells]
-
-
-_DISK_TYPE = T.ArrayType(T.StructType([T.StructField("cell", T.StringType()), T.StructField("ring", T.IntegerType())]))
-
-
-def _disk_udf(k: int):
-    @F.pandas_udf(_DISK_TYPE)
-    def disk(cell: pd.Series) -> pd.Series:
-        h = _parse_hex(cell)
-        cs, rs = _np_disk(h, k)
-        return pd.Series([[{"cell": c, "ring": r} for c, r in zip(a, b)] for a, b in zip(cs, rs)])
-    return disk
-
-
 def with_neighbors(df, cell: str, out: str = "neighbor_id", ring_out: str = "ring", k: int = 2):
-    """One row per (cell, neighbour within k rings), the cell itself excluded.
+    """One row per cell and other cell within ``k`` rings; each ring is what touches the last one."""
 
-    Neighbours are found by stepping through the planar lattice of the face
-    that holds the cell centre and re-indexing each step's centre, so cells
-    across face edges get their canonical ids.
-    """
-    tmp = "__disk"
-    return (df.withColumn(tmp, F.explode(_disk_udf(k)(F.col(cell))))
-              .withColumns({out: F.col(f"{tmp}.cell"), ring_out: F.col(f"{tmp}.ring")})
-              .drop(tmp))
-
-
-def _np_xy_geo(face, x, y, res):
-    """Sphere point in degrees of planar hex2d coordinates (x, y) on ``face`` at ``res``."""
-    r = np.hypot(x, y)
-    for _ in range(res):
-        r = r / SQRT7
-    r = np.arctan(r * RES0_GNOMONIC_UNIT)
-    theta = np.arctan2(y, x)
-    if res % 2 == 1:
-        theta = np.mod(theta + CLASS_III_ROTATION, TWO_PI)
-    theta = np.mod(_FACE_AZ[face] - theta, TWO_PI)
-    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
-    lat = np.arcsin(np.clip(np.sin(flat) * np.cos(r) + np.cos(flat) * np.sin(r) * np.cos(theta), -1.0, 1.0))
-    lng = flng + np.arctan2(np.sin(theta) * np.sin(r) * np.cos(flat), np.cos(r) - np.sin(flat) * np.sin(lat))
-    lng = np.mod(lng + math.pi, TWO_PI) - math.pi
-    return np.degrees(lat), np.degrees(lng)
-
-
-_RING_TYPE = T.ArrayType(_CENTRE_TYPE)
-
-
-@F.pandas_udf(_RING_TYPE)
+    @F.pandas_udf("array<struct<cell:string,ring:int>>")
+    def disk(cell: pd.Series) -> pd.Series:
+        cells = _from_text(cell)
+        rings = [{c: 0} if c >= 0 else {} for c in cells.tolist()]
+        for ring in range(1, k + 1):
+            last = np.array(sorted({c for seen in rings for c, r in seen.items() if r == ring - 1}), np.int64)
+            near = dict(zip(last.tolist(), neighbours_of(last).tolist()))
+            for seen in rings:
+                for c in [c for c, r in seen.items() if r == ring - 1]:
+                    for other in near[c]:
+                        seen.setdefault(other, ring)
+        return pd.Series([[{"cell": format(c, "x"), "ring": r} for c, r in seen.items() if r] for seen in rings])
+
+    near = F.explode(disk(F.col(cell)))
+    return df.withColumn("__near", near).withColumns({out: F.col("__near.cell"), ring_out: F.col("__near.ring")}).drop("__near")
+
+
+@F.pandas_udf(T.ArrayType(_POINT))
 def _boundary_udf(cell: pd.Series) -> pd.Series:
-    h = _parse_hex(cell)
-    lat, lng = _np_cell_to_latlng(h)
-    out = [None] * len(h)
-    res_all = (h >> 52) & 15
-    for res in np.unique(res_all[h > 0]):
-        sel = np.nonzero((res_all == res) & (h > 0))[0]
-        res = int(res)
-        face, x, y = _np_face_hex(np.radians(lat[sel]), np.radians(lng[sel]), res)
-        i, j, k = _np_hex_ijk(x, y)
-        cx, cy = (i - k) - 0.5 * (j - k), (j - k) * SIN60
-        corners = []
-        for n in range(7):
-            a = math.radians(30 + 60 * (n % 6))
-            corners.append(_np_xy_geo(face, cx + math.cos(a) / math.sqrt(3), cy + math.sin(a) / math.sqrt(3), res))
-        for pos, row in enumerate(sel):
-            out[row] = [{"lat": float(c[0][pos]), "lng": float(c[1][pos])} for c in corners]
-    return pd.Series(out)
+    cells = _from_text(cell)
+    face, z, res = _centres(np.maximum(cells, 0))
+    corners = z[:, None] + SIXTH[[0, 1, 2, 3, 4, 5, 0]] * np.exp(1j * np.pi / 6) / np.sqrt(3) / SCALE[res][:, None]
+    lat, lng = _degrees(_on_sphere(face[:, None], corners))
+    return pd.Series([[{"lat": a, "lng": b} for a, b in zip(*x)] if c >= 0 else None for c, *x in zip(cells, lat.tolist(), lng.tolist())])
 
 
 def cell_boundary(cell: Column) -> Column:
-    """Closed ring (7 points, first repeated last) of a cell's hexagon corners as (lat, lng) structs.
+    """Closed ring of a cell's corners as (lat, lng) structs: seven points, the first one repeated last.
 
-    Corners are placed on the planar lattice of the face holding the centre;
-    pentagons and cells cut by a face edge get a hexagonal approximation.
+    Corners lie in the plane of the face that holds the centre; pentagons and cells cut by a face's edge get a
+    hexagonal approximation.
     """
     return _boundary_udf(cell)
