@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrahex.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality_rules, sharding, toxicity, warc
-from terrahex.session import prepare
+from terrahex.session import materialize, prepare
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,7 +53,7 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """How toxic every document is; the labels of a fifth of them are held out."""
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels").where(remainder(5) != 0)
-    found = toxicity.find(docs, toxicity.learn_slurs(docs, labels))
+    found = materialize(toxicity.find(docs, toxicity.learn_slurs(docs, labels)))  # read twice, found once
     scored = toxicity.score(found, toxicity.fit(found, labels))
     return scored.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted", "findings")
 
