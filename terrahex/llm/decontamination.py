@@ -94,7 +94,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5
     """Returns ``doc_id``, ``item_id``, ``coverage`` and ``exact`` of each benchmark item found in a document.
 
     An item is found if at least ``share`` of its windows are in the document, either with their own values, which
-    makes it ``exact``, or with values that changed consistently.  ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
+    makes it ``exact``, or with values that changed consistently.  They need to be consistent only within one copy of the item:
+    a document can have several, each with values of its own.  ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     and ``text``; other columns are ignored.  Texts that are NULL or have fewer than ``WINDOW`` words match nothing.
     Rows without an id are left out.
     """
@@ -104,14 +105,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5
     wanted[places.to_numpy(np.int64)] = True
     found = template_windows(docs.where("doc_id is not null"), "doc_id", np.packbits(wanted))
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
-    matched = found.join(items.select("item_id", "window", F.col("values").alias("originals")), "window")
-    # One pair of values for each slot of a window, over all windows of an item that a document has.
+    originals = items.join(sizes, "item_id").select("item_id", "windows", "window", F.col("at").alias("item_at"), F.col("values").alias("originals"))
+    # One pair of values for each slot of a window, over all windows of a copy.
     pairs = F.filter(F.arrays_zip(F.col("originals").alias("a"), F.col("values").alias("b")), lambda p: p["a"] != 0)
     unchanged = F.when(F.col("originals") == F.col("values"), F.col("window"))
-    per = matched.groupBy("doc_id", "item_id").agg(
-        F.size(F.collect_set("window")).alias("hits"), F.size(F.collect_set(unchanged)).alias("unchanged"),
+    # The windows of one copy are all as far from their places in the item.
+    copies = found.join(originals, "window").groupBy("doc_id", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set("window").alias("hits"), F.collect_set(unchanged).alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"])))
-    enough = lambda hits: F.col(hits) >= share * F.col("windows")
-    return per.join(sizes, "item_id").where(enough("unchanged") | (enough("hits") & consistent)).select(
-        "doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("coverage"), enough("unchanged").alias("exact"))
+    enough = lambda hits: F.size(hits) >= share * F.col("windows")
+    union = lambda name: F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+    # A copy with words put in or left out has several shifts, so all of them together may pass as well.
+    per = copies.withColumn("whole", enough("hits") & consistent).groupBy("doc_id", "item_id", "windows").agg(
+        union("hits"), union("unchanged"), union("pairs"), F.max("whole").alias("whole"))
+    return per.where(F.col("whole") | enough("unchanged") | (enough("hits") & consistent)).select(
+        "doc_id", "item_id", (F.size("hits") / F.col("windows")).alias("coverage"), enough("unchanged").alias("exact"))

@@ -109,6 +109,18 @@ def test_contamination_with_other_numbers_and_names(spark):
     assert decontamination.find_contamination(docs.limit(0), bench).count() == 0
 
 
+def test_contamination_by_several_changed_copies(spark):
+    item = "A train leaves at 9 and Anna walks 12 km to meet it while Anna carries 3 heavy bags along the road"
+    copies = [item.replace("9", a).replace("12", b).replace("Anna", c) for a, b, c in [("7", "40", "Maria"), ("5", "31", "Clara")]]
+    verse = "then the old man puts 4 red stones into the box"
+    repeated = f"{verse} and {verse.replace('4', '6')} and {verse.replace('4', '8')}"
+    changed = repeated.replace("4", "1").replace("6", "2").replace("8", "3")
+    docs = texts(spark, [". ".join(copies), changed, repeated])
+    bench = spark.createDataFrame([(5, item), (6, repeated)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.exact for r in decontamination.find_contamination(docs, bench).collect()}
+    assert got == {(0, 5): False, (1, 6): False, (2, 6): True}
+
+
 def test_packing_is_gapless_and_whole(spark):
     from tokenizers import Tokenizer
 
