@@ -2,7 +2,7 @@
 
 1. Addresses, cards and phone numbers have patterns of their own.  Keys of 32 or more hexadecimal digits are
    certain as well.
-2. Such certain entities induce patterns: the two words before them.  In the graph of patterns and values, a pattern is as good
+2. Such certain entities induce patterns: the two words before them, wherever they stand.  In the graph of patterns and values, a pattern is as good
    as its values, and a value as its best pattern; a few rounds of joins spread the scores.
 3. What stands after a pattern with a high score is an identifier too, whatever it looks like.
 
@@ -28,9 +28,10 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9
 LEARNED = "identifier"
 KINDS = (*PATTERNS, LEARNED)
 
-#: Two words, then a value of 8 or more letters, digits and dashes with a digit among them, perhaps in quotes.
-IN_CONTEXT = r"(?<![^\s])[^\s]{1,40}+[ \n][^\s]{1,40}+[ \n][\"']?(?=[A-Za-z_-]{0,60}[0-9])[A-Za-z0-9_-]{8,200}+"
-VALUE = r"[A-Za-z0-9_-]+$"
+#: A value has 8 or more letters, digits and dashes, with a digit among them.
+VALUE = r"(?=[A-Za-z_-]{0,60}[0-9])[A-Za-z0-9_-]{8,200}+"
+#: Two words and perhaps a quote, then what is looked for.  A match takes the first word only, so that matches can share words.
+IN_CONTEXT = r"(?<!\S)(?=(\S++\s++\S++\s++[\"']?(?:%s)))\S++"
 CERTAIN_KEY = r"^(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}$"
 #: A pattern needs so many different values, and such a score, to be believed.
 SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 3
@@ -80,29 +81,47 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumns(found).withColumn("base_spans", F.sort_array(F.concat(*spans))).drop(*found)
 
 
-def contexts(docs: DataFrame, *keys: str) -> DataFrame:
-    """Every value that may be an identifier, with the two words before it as ``pattern``."""
+def in_context(text: Column, wanted: str) -> Column:
+    """``start``, ``stop``, ``value`` and ``pattern``, the two words before it, of everything that ``wanted`` matches after white space."""
+    pattern = IN_CONTEXT % wanted
+    first = matches(text, pattern, lambda m: F.lit(True))
+    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+
+    def place(m: Column) -> Column:
+        before = F.regexp_extract(m["whole"], r"^\S++\s++\S++\s++[\"']?", 0)
+        start = m["first"]["start"] + F.length(before)
+        value = F.substring(m["whole"], F.length(before) + 1, F.length(m["whole"]))
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("stop"), value.alias("value"),
+                        F.lower(F.trim(F.regexp_replace(before, r"[\s\"']+", " "))).alias("pattern"))
+
+    return F.transform(F.arrays_zip(first.alias("first"), whole.alias("whole")), place)
+
+
+def contexts(based: DataFrame, *keys: str) -> DataFrame:
+    """Every value that may be an identifier and every base span, with the two words before it as ``pattern``.
+
+    Base spans are ``sure``.  Values within them are left out.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = F.when(text.rlike("[0-9]"), matches(text, IN_CONTEXT, lambda m: F.lit(True)))
-    rows = docs.select(*keys, F.explode(found).alias("m")).withColumn("value", F.regexp_extract("m.value", VALUE, 0))
-    before = F.expr("substring(m.value, 1, length(m.value) - length(value))")
-    return rows.select(*keys, "value", (F.col("m.stop") - F.length("value")).alias("start"), F.col("m.stop").alias("stop"),
-                       F.lower(F.trim(F.regexp_replace(before, r"[\s\"']+", " "))).alias("pattern"))
+    within = lambda m: F.exists("base_spans", lambda b: (b["start"] <= m["start"]) & (b["stop"] >= m["stop"]))
+    begins = lambda m: F.exists("base_spans", lambda b: b["start"] == m["start"])
+    values = F.when(text.rlike("[0-9]"), F.filter(in_context(text, VALUE), lambda m: ~within(m)))
+    seeds = F.when(F.size("base_spans") > 0, F.filter(in_context(text, "|".join(PATTERNS.values())), begins))
+    mark = lambda found, sure: F.coalesce(F.transform(found, lambda m: m.withField("sure", F.lit(sure))), F.array())
+    return based.select(*keys, F.explode(F.concat(mark(values, 0.0), mark(seeds, 1.0))).alias("m")).select(*keys, "m.*")
 
 
-def learn_patterns(found: DataFrame, certain: DataFrame) -> DataFrame:
+def learn_patterns(found: DataFrame) -> DataFrame:
     """The patterns to believe, with their ``score``.
 
-    ``found`` has ``pattern`` and ``value``, ``certain`` the values known to be personal.  Patterns with fewer than ``SUPPORT``
+    ``found`` has ``pattern``, ``value`` and ``sure``, which is 1 for values known to be personal.  Patterns with fewer than ``SUPPORT``
     different values are left out at once: most contexts occur a single time.
     """
-    edges = found.select("pattern", "value").distinct()
+    sure = F.when(F.col("value").rlike(CERTAIN_KEY), 1.0).otherwise(F.col("sure"))
+    edges = found.groupBy("pattern", "value").agg(F.max(sure).alias("sure"))
     common = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT)
     edges = materialize(edges.join(common, "pattern"))
-    sure = certain.select("value").distinct().withColumn("sure", F.lit(1.0))
-    edges = materialize(edges.join(sure, "value", "left").withColumn(
-        "sure", F.when(F.col("value").rlike(CERTAIN_KEY), 1.0).otherwise(F.coalesce("sure", F.lit(0.0)))))
-    values = edges.select("value", F.col("sure").alias("belief")).distinct()
+    values = edges.groupBy("value").agg(F.max("sure").alias("belief"))
     for _ in range(ROUNDS):
         patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("belief").alias("score"))
         values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("sure"), F.max("score")).alias("belief"))
@@ -121,12 +140,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     id_ = F.col("doc_id") if "doc_id" in docs.columns else F.lit(0)
     rows = docs.withColumns({"_id": F.xxhash64(id_), "_text": F.xxhash64("text")})
     based = with_base_spans(rows)
-    found = materialize(contexts(rows, *keys))
-    certain = based.where(F.size("base_spans") > 0).select(F.explode("base_spans.value").alias("value"))
-    learned = found.join(learn_patterns(found, certain), "pattern").groupBy(keys).agg(F.collect_set(F.struct(
+    found = materialize(contexts(based, *keys))
+    learned = found.where("sure = 0").join(learn_patterns(found), "pattern").groupBy(keys).agg(F.collect_set(F.struct(
         "start", F.lit(KINDS.index(LEARNED)).alias("kind"), "stop", "value")).alias("_learned"))
-    within = lambda x: F.exists("base_spans", lambda b: (b["start"] <= x["start"]) & (b["stop"] >= x["stop"]))
-    new = F.filter(F.coalesce("_learned", F.array().cast(dict(based.dtypes)["base_spans"])), lambda x: ~within(x))
+    new = F.coalesce("_learned", F.array().cast(dict(based.dtypes)["base_spans"]))
     return based.join(learned, keys, "left").withColumn("spans", F.sort_array(F.concat("base_spans", new))).drop(*keys, "_learned")
 
 

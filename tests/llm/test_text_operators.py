@@ -186,6 +186,15 @@ def test_personal_data_spans(spark):
     assert clean[0].text == "é mail [email], or [phone]."
 
 
+def test_identifiers_after_the_words_before_addresses(spark):
+    # All addresses and identifiers below are made up for the test.
+    mails = [f"please write to user{i}name99@example.org today" for i in range(9)]
+    phones = [f"or call me\t+1 555 010 99{i}0 then" for i in range(10, 19)]
+    docs = texts(spark, mails + phones + ["please write to johnsmith99 today", "or call me AB-77-1234", "we sent 12345678 of them"])
+    got = [r.s for r in personal_data.find_personal_data(docs).orderBy("doc_id").select(personal_data.written("spans").alias("s")).collect()]
+    assert got[0] == "email:16:39" and got[9] == "phone:11:27" and got[-3:] == ["identifier:16:27", "identifier:11:21", ""]
+
+
 def test_toxicity_reads_clauses(spark):
     count = lambda t: dict(zip(toxicity.FINDINGS, toxicity.findings(t, toxicity.CLASS_OF, frozenset({"idiot", "kill"}))))
     assert count("You are an idiot.")["aimed insult"] == 1
