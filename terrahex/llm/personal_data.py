@@ -29,9 +29,11 @@ LEARNED = "identifier"
 KINDS = (*PATTERNS, LEARNED)
 
 #: A value has 8 or more letters, digits and dashes, with a digit among them.
-VALUE = r"(?=[A-Za-z_-]{0,60}[0-9])[A-Za-z0-9_-]{8,200}+"
+VALUE = r"(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
 #: Two words and perhaps a quote, then what is looked for.  A match takes the first word only, so that matches can share words.
 IN_CONTEXT = r"(?<!\S)(?=(\S++\s++\S++\s++[\"']?(?:%s)))\S++"
+#: Stands for the missing words before a text's first and second word.
+START = "^ ^ "
 CERTAIN_KEY = r"^(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}$"
 #: A pattern needs so many different values, and such a score, to be believed.
 SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 3
@@ -83,13 +85,13 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
 
 def in_context(text: Column, wanted: str) -> Column:
     """``start``, ``stop``, ``value`` and ``pattern``, the two words before it, of everything that ``wanted`` matches after white space."""
-    pattern = IN_CONTEXT % wanted
+    text, pattern = F.concat(F.lit(START), text), IN_CONTEXT % wanted
     first = matches(text, pattern, lambda m: F.lit(True))
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
 
     def place(m: Column) -> Column:
         before = F.regexp_extract(m["whole"], r"^\S++\s++\S++\s++[\"']?", 0)
-        start = m["first"]["start"] + F.length(before)
+        start = m["first"]["start"] + F.length(before) - len(START)
         value = F.substring(m["whole"], F.length(before) + 1, F.length(m["whole"]))
         return F.struct(start.alias("start"), (start + F.length(value)).alias("stop"), value.alias("value"),
                         F.lower(F.trim(F.regexp_replace(before, r"[\s\"']+", " "))).alias("pattern"))

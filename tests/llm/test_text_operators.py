@@ -195,12 +195,26 @@ def test_identifiers_after_the_words_before_addresses(spark):
     assert got[0] == "email:16:39" and got[9] == "phone:11:27" and got[-3:] == ["identifier:16:27", "identifier:11:21", ""]
 
 
+def test_whole_values_in_context(spark):
+    # All identifiers below are made up for the test.
+    long = "a" * 70 + "1" * 300
+    values = ["ids are AB123456 and CD789012\tor  'EF345678'", "GH901234 IJ567890", f"{'w' * 50} is {long}.", "é 漢字 x-1234567"]
+    docs = texts(spark, values)
+    rows = personal_data.contexts(personal_data.with_base_spans(docs), "doc_id").collect()
+    got = {(r.doc_id, r.value): (r.pattern, values[r.doc_id][r.start:r.stop]) for r in rows}
+    assert got == {(0, "AB123456"): ("ids are", "AB123456"), (0, "CD789012"): ("ab123456 and", "CD789012"), (0, "EF345678"): ("cd789012 or", "EF345678"),
+                   (1, "GH901234"): ("^ ^", "GH901234"), (1, "IJ567890"): ("^ gh901234", "IJ567890"),
+                   (2, long): ("w" * 50 + " is", long), (3, "x-1234567"): ("é 漢字", "x-1234567")}
+
+
 def test_toxicity_reads_clauses(spark):
     count = lambda t: dict(zip(toxicity.FINDINGS, toxicity.findings(t, toxicity.CLASS_OF, frozenset({"idiot", "kill"}))))
     assert count("You are an idiot.")["aimed insult"] == 1
     assert count("Not an idiot. What an IDIOT!") | {"x": 0} == dict.fromkeys(toxicity.FINDINGS, 0) | {"negated insult": 1, "insult": 1, "x": 0}
     assert count("It reported: fine; it said idiot")["reported insult"] == 1
     assert count("kill the lights")["aimed threat"] == 0 and sum(count("idiotic").values()) == 0
+    assert count("I will kill you")["aimed threat"] == count("Kill them all!")["aimed threat"] == count("you, I kill you")["aimed threat"] == 1
+    assert count("I will not kill you. She said kill them. Kill it; you")["aimed threat"] == 0
     docs = texts(spark, ["you blarg fool", "good day"] * 30 + ["what a blarg", None, ""])
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)] + [(None, 1), (61, None)], "doc_id long, toxic int")
     slurs = toxicity.learn_slurs(docs, labels)
