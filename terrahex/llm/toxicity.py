@@ -47,8 +47,9 @@ NEGATING: Transducer = {(0, "negation"): (3, "negation"), **{(s, "negation"): (3
                         **{(s, ANY): (s - 1, ANY) for s in (1, 2, 3)}}
 #: After a verb of speech, the rest of the clause is reported.
 REPORTING: Transducer = {(0, "report"): (1, "report"), **{(1, k): (1, f"reported {k}") for k in HARMFUL}}
-#: Somebody who was named is the target of what follows.
-AIMING: Transducer = {(0, "target"): (1, "target"), **{(1, k): (1, f"aimed {k}") for k in HARMFUL}}
+#: Somebody who was named is the target of what follows, and of a threat that waits for its target.
+AIMING: Transducer = {(0, "target"): (1, "target"), **{(1, k): (1, f"aimed {k}") for k in HARMFUL},
+                      (0, "threat"): (2, "threat"), (2, "target"): (1, "aimed threat")}
 #: A threat without a target says nothing; neither do words outside the grammar.
 FINDINGS = ("insult", "aimed insult", "negated insult", "reported insult", "aimed threat", "slur", "aimed slur")
 
