@@ -121,6 +121,15 @@ def test_contamination_by_several_changed_copies(spark):
     assert got == {(0, 5): False, (1, 6): False, (2, 6): True}
 
 
+def test_contamination_with_names_at_sentence_starts(spark):
+    item = "Anna has 3 apples. Ben takes 2. Carl brings 900 more pears. How many fruits do they have now?"
+    changed = "Maria has 5 apples. Tom Smith takes 4. Otto brings 1,200 more pears. How many fruits do they have now?"
+    docs = texts(spark, [changed, item, "Anna\nBen\nCarl\n" * 9, "x"])
+    bench = spark.createDataFrame([(5, item)], "item_id long, text string")
+    got = {r.doc_id: r.exact for r in decontamination.find_contamination(docs, bench).collect()}
+    assert got == {0: False, 1: True}
+
+
 def test_packing_is_gapless_and_whole(spark):
     from tokenizers import Tokenizer
 
