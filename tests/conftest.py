@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -35,33 +34,3 @@ def spark():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="terrahex-test-ckpt-"))
     yield s
     s.stop()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    """Rows of a Spark DataFrame as sorted, comparable tuples."""
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duckdb_rows(sql: str, folder: str, tables: list[str]) -> list[tuple]:
-    """Rows of a DuckDB query over the folder's tables, registered as views under their names."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    out = con.execute(sql).fetchall()
-    con.close()
-    return sorted((tuple(_norm(v) for v in r) for r in out), key=repr)

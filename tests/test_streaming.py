@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from rows import rows_of
 from terrahex.operators import air, traffic
 from terrahex.streaming import air as air_stream
 from terrahex.streaming import traffic as traffic_stream
