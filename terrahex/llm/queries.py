@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrahex.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality_rules, sharding, toxicity, warc
+from terrahex.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, phrases, quality_classifier, quality_rules, sharding, toxicity, warc
 from terrahex.session import materialize, prepare
 
 
@@ -90,3 +90,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     return quality_rules.judge(read(spark, root, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_stop_words", "n_shouted_words", "n_lines")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.find_phrases(read(spark, root, "documents"))
+
+
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document is, as far as its passages tell; the labels of a fifth of them are held out."""
+    docs, held_out = read(spark, root, "documents"), remainder(5) == 0
+    model = quality_classifier.train(docs, read(spark, root, "labels").where(~held_out))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
