@@ -1,25 +1,27 @@
 """Finds word sequences that occur together far more often than their parts do, in each language.
 
 The counts come from stripes.  A stripe belongs to a prefix of one to three words and maps each next word to the number of
-times it follows; what follows rarely is counted together.  Each task makes stripes of its texts, and stripes of a
-prefix are merged element by element.  One merged stripe holds all extensions of its prefix, the prefix's own count (the sum),
+times it follows; what follows a word rarely is counted together.  Each task makes stripes of its texts, and stripes of a
+prefix are merged element by element.  One merged stripe holds all extensions of its prefix, a word's own count (the sum),
 and the most frequent extension, which tells whether a longer phrase subsumes the prefix.
 
-A phrase is frequent only if its parts are.  So words are counted first, then stripes of single words are made of
-frequent words, and stripes of longer prefixes of frequent pairs.  What is frequent is sent to the tasks as a table of
+A phrase is frequent only if its parts are.  So words are counted first, then the stripes of frequent words give the frequent
+pairs, those of pairs the triples, and those of triples the phrases of four.  What is frequent is sent to the tasks as a table of
 bits of fixed size.  It lets through everything frequent and, by chance, some of the rest, which the exact counts then drop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrahex.llm.words import Words, mix, split_words
+from terrahex.llm.words import Words, mix, row_starts, split_words
 from terrahex.session import materialize
 
 LONGEST = 4
@@ -30,8 +32,8 @@ _ENDS = np.array([b in PIECE_ENDS for b in range(256)])
 
 #: The table of what is frequent has 2^FILTER_BITS bits.
 FILTER_BITS = 25
-#: Occurrences that a task counts before it hands out stripes.
-AT_ONCE = 1 << 20
+#: Words that a task counts before it hands out what it has.
+AT_ONCE = 3 << 20
 #: A prefix word with a larger share of all words than one in ``COMMON`` has its stripes in ``PARTS`` parts, by next word.
 COMMON, PARTS = 4096, 64
 #: Stands for all next words that aren't frequent.
@@ -51,25 +53,40 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
 
+def _spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The words at some places of the texts' bytes, with A-Z lower-cased."""
+    bounds = row_starts(ends - starts)
+    letters = data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)]
+    letters = letters + np.where((letters >= 65) & (letters <= 90), np.uint8(32), np.uint8(0))
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters)]).cast(pa.string())
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         language, names = _languages(batch), batch.column(1)
-        for words in split_words(batch.column(0), INSIDE):
-            token, first, n = np.unique(tokens(words, language)[0], return_index=True, return_counts=True)
-            text_of = words.first + np.searchsorted(np.cumsum(words.counts), first, side="right")
-            data = words.data.tobytes().lower()
-            spelled = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(text_of)), pa.array(token.view(np.int64)), pa.array(spelled, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
+        held, size, length = [], 0, 0
+
+        def hand_out() -> pa.RecordBatch:
+            token, text, starts, ends, data = (np.concatenate(c) for c in zip(*held))
+            token, first, n = np.unique(token, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [names.take(pa.array(text[first])), pa.array(token.view(np.int64)), _spell(data, starts[first], ends[first]), pa.array(n, pa.int64())],
                 names=["lang", "token", "word", "n"])
 
+        for words in split_words(batch.column(0), INSIDE):
+            text = np.repeat(np.arange(len(words.counts)) + words.first, words.counts)
+            held.append((tokens(words, language)[0], text, words.starts + length, words.ends + length, words.data))
+            size, length = size + len(text), length + len(words.data)
+            if size >= AT_ONCE:
+                yield hand_out()
+                held, size, length = [], 0, 0
+        if size:
+            yield hand_out()
+
 
-def _key(phrases: np.ndarray) -> np.ndarray:
-    """One number for each row of tokens."""
-    key = phrases[:, 0]
-    for k in range(1, phrases.shape[1]):
-        key = mix(key * np.uint64(3) + phrases[:, k])
-    return key
+def longer_key(key: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The number of a phrase with one more word; that of a single word is its token."""
+    return mix(key * np.uint64(3) + following)
 
 
 def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,26 +102,31 @@ def _in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     for batch in batches:
-        if batch.num_rows:
-            at, bit = _places(_key(batch.column(0).flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)))
-            np.bitwise_or.at(table, at, np.uint64(1) << bit)
+        at, bit = _places(batch.column(0).to_numpy().view(np.uint64))
+        np.bitwise_or.at(table, at, np.uint64(1) << bit)
     at = np.flatnonzero(table)
     yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(table[at].view(np.int64))], names=["at", "bits"])
 
 
-def frequent_table(phrases: DataFrame) -> np.ndarray:
-    """The table of bits for a column of phrases, all of as many tokens."""
-    parts = phrases.mapInArrow(_mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+def frequent_table(keys: DataFrame) -> np.ndarray:
+    """The table of bits for a column of keys."""
+    parts = keys.mapInArrow(_mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     table[parts["at"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64).view(np.uint64)
     return table
 
 
-def _stripes(prefix: np.ndarray, following: np.ndarray, n: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
-    """Adds up what follows each prefix, in stripes by key and part.  Short prefixes end in zeros."""
-    key = _key(prefix)
-    split = np.logical_and.reduce([_in(common, prefix[:, k]) | (prefix[:, k] == REST) for k in range(prefix.shape[1])])
-    part = np.where(split, (following >> np.uint64(32)) % np.uint64(PARTS), np.uint64(0)).astype(np.int32)
+def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All 64-bit numbers of a column of binary values, and how many each value has."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64), pc.binary_length(column).to_numpy() // 8
+
+
+def _binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(numbers))])
+
+
+def _stripes(key: np.ndarray, part: np.ndarray, following: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Adds up what follows each prefix, in a stripe for each key and part."""
     order = np.lexsort((following, part, key))
     key, part, following = key[order], part[order], following[order]
     stripe = np.ones(len(key), bool)
@@ -112,67 +134,66 @@ def _stripes(prefix: np.ndarray, following: np.ndarray, n: np.ndarray, common: n
     entry = stripe.copy()
     entry[1:] |= following[1:] != following[:-1]
     at, first = np.flatnonzero(entry), np.flatnonzero(stripe)
-    offsets = pa.array(np.append(np.searchsorted(at, first), len(at)), pa.int32())
-    width = prefix.shape[1]
-    return pa.RecordBatch.from_arrays([
-        pa.array(key[first].view(np.int64)), pa.array(part[first]),
-        pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * width, pa.int32()), pa.array(prefix[order[first]].ravel().view(np.int64))),
-        pa.ListArray.from_arrays(offsets, pa.array(following[at].view(np.int64))),
-        pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(n[order], at), pa.int64()))], names=["key", "part", "prefix", "next", "n"])
+    bounds = np.append(np.searchsorted(at, first), len(at))
+    return pa.RecordBatch.from_arrays([pa.array(key[first].view(np.int64)), pa.array(part[first]), _binary(following[at], bounds),
+                                       _binary(np.add.reduceat(n[order], at), bounds)], names=["key", "part", "next", "n"])
 
 
-def _make(frequent: np.ndarray, common: np.ndarray, widths: tuple[int, ...]):
-    """Stripes of prefixes of some widths; ``frequent`` has the single words, or the pairs where prefixes are longer."""
+def _make(frequent: np.ndarray, common: np.ndarray, width: int):
+    """Stripes of prefixes of ``width`` words; ``frequent`` has the frequent phrases of that length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefixes, followings, held = [], [], 0
+        held, size = [], 0
+
+        def hand_out() -> pa.RecordBatch:
+            key, part, following = (np.concatenate(c) for c in zip(*held))
+            return _stripes(key, part, following, np.ones(len(key), np.int64))
+
         for batch in batches:
             language = _languages(batch)
             for words in split_words(batch.column(0), INSIDE):
                 token, joined = tokens(words, language)
-                after = np.append(token[1:], REST)[: len(token)]
-                if 1 in widths:
-                    here = _in(frequent, token)
-                    pair = joined & here & np.append(here[1:], False)[: len(token)]
-                else:
-                    here = pair = joined & _in(frequent, _key(np.stack([token, after], 1)))
-                for width in widths:
-                    whole = here.copy()
-                    for k in range(1, width - 1):  # all pairs within the prefix
-                        whole[:-k] &= pair[k:]
-                        whole[-k:] = False
-                    at = np.flatnonzero(whole)
-                    prefix = np.zeros((len(at), LONGEST - 1), np.uint64)
-                    prefix[:, :width] = token[at[:, None] + np.arange(width)]
-                    last = at + width - 1
-                    prefixes.append(prefix), followings.append(np.where(pair[last], after[last], REST))
-                    held += len(at)
-                if held >= AT_ONCE:
-                    yield _stripes(np.concatenate(prefixes), np.concatenate(followings), np.ones(held, np.int64), common)
-                    prefixes, followings, held = [], [], 0
-        if held:
-            yield _stripes(np.concatenate(prefixes), np.concatenate(followings), np.ones(held, np.int64), common)
+                places = len(token) - width  # where a prefix and its next word can start
+                if places < 0:
+                    continue
+                key, whole, split = token[: places + 1], np.ones(places + 1, bool), _in(common, token)
+                usual = split[: places + 1]
+                for k in range(1, width):
+                    key = longer_key(key, token[k : places + 1 + k])
+                    whole = whole & joined[k - 1 : places + k]
+                    usual = usual & split[k : places + 1 + k]
+                whole &= _in(frequent, key)
+                goes_on = np.append(whole[:-1] & whole[1:] & joined[width - 1 : -1], False)
+                following = np.where(goes_on, np.append(token[width:], REST), REST)
+                at = np.flatnonzero(whole if width == 1 else goes_on)
+                part = np.where(usual[at], (following[at] >> np.uint64(32)) % np.uint64(PARTS), np.uint64(0)).astype(np.int8)
+                held.append((key[at], part, following[at]))
+                size += len(at)
+                if size >= AT_ONCE:
+                    yield hand_out()
+                    held, size = [], 0
+        if size:
+            yield hand_out()
 
     return run
 
 
-def _merge(least: int, common: np.ndarray):
+def _merge(least: int):
     """Adds up stripes that arrive sorted by key and part, and keeps next words that follow at least ``least`` times."""
 
     def add(rows: pa.RecordBatch) -> pa.RecordBatch:
-        prefix, following, n = (rows.column(c).flatten().to_numpy() for c in (2, 3, 4))
-        each = rows.column(3).value_lengths().to_numpy()
-        return _stripes(np.repeat(prefix.view(np.uint64).reshape(rows.num_rows, -1), each, axis=0), following.view(np.uint64), n, common)
+        (following, each), (n, _) = _numbers(rows.column(2)), _numbers(rows.column(3))
+        return _stripes(np.repeat(rows.column(0).to_numpy().view(np.uint64), each), np.repeat(rows.column(1).to_numpy(), each), following, n.view(np.int64))
 
     def finish(rows: pa.RecordBatch) -> pa.RecordBatch:
-        following, n = (rows.column(c).flatten().to_numpy() for c in (3, 4))
-        bounds = np.concatenate([[0], np.cumsum(rows.column(3).value_lengths().to_numpy())])
-        keep = (n >= least) & (following.view(np.uint64) != REST)
+        (following, each), n = _numbers(rows.column(2)), _numbers(rows.column(3))[0].view(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(each)])
+        keep = (n >= least) & (following != REST)
+        longer = longer_key(np.repeat(rows.column(0).to_numpy().view(np.uint64), each), following)
         kept = pa.array(np.concatenate([[0], np.cumsum(keep)])[bounds], pa.int32())
-        return pa.RecordBatch.from_arrays([
-            rows.column(2), pa.array(np.add.reduceat(n, bounds[:-1])), pa.array(np.maximum.reduceat(np.where(keep, n, 0), bounds[:-1])),
-            pa.ListArray.from_arrays(kept, pa.array(following[keep])), pa.ListArray.from_arrays(kept, pa.array(n[keep]))],
-            names=["prefix", "total", "most", "next", "n"])
+        lists = [pa.ListArray.from_arrays(kept, pa.array(c[keep].view(np.int64))) for c in (following, longer, n)]
+        return pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.add.reduceat(n, bounds[:-1])), pa.array(np.maximum.reduceat(np.where(keep, n, 0), bounds[:-1])),
+                                           *lists], names=["key", "total", "most", "next", "longer", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_stripe: list[pa.RecordBatch] = []  # may go on in the next batch
@@ -190,12 +211,15 @@ def _merge(least: int, common: np.ndarray):
     return run
 
 
-def _merged_stripes(texts: DataFrame, frequent: np.ndarray, common: np.ndarray, widths: tuple[int, ...], least: int) -> DataFrame:
-    made = texts.mapInArrow(_make(frequent, common, widths), "key long, part int, prefix array<long>, next array<long>, n array<long>")
+def merged_stripes(texts: DataFrame, frequent: np.ndarray, common: np.ndarray, width: int, least: int) -> DataFrame:
+    """The stripes of all frequent prefixes of ``width`` words.
+
+    ``next`` has the words that follow ``least`` times or more, ``n`` how often, and ``longer`` the keys of the phrases that they make.
+    """
+    made = texts.mapInArrow(_make(frequent, common, width), "key long, part byte, next binary, n binary")
     merged = made.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(
-        _merge(least, common), "prefix array<long>, total long, most long, next array<long>, n array<long>")
-    # A longer prefix whose stripe has nothing left says nothing more; parts of a word's stripe still count the word.
-    return materialize(merged.withColumn("prefix", F.array_remove("prefix", 0)).where((F.size("prefix") == 1) | (F.size("next") > 0)))
+        _merge(least), "key long, total long, most long, next array<long>, longer array<long>, n array<long>")
+    return materialize(merged if width == 1 else merged.where("most > 0"))
 
 
 def cohesion(a: Column, left: Column, right: Column) -> Column:
@@ -220,18 +244,20 @@ def find_phrases(docs: DataFrame, least: int = 30, top: int = 2000, subsumed_per
     words = materialize(texts.mapInArrow(_count_words, "lang string, token long, word string, n long").groupBy("lang", "token", "word").agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     everything = words.agg(F.sum("n")).first()[0] or 0
-    single = F.array("token")
-    common = frequent_table(words.where(F.col("n") > max(least, everything // COMMON)).select(single))
-    stripes = _merged_stripes(texts, frequent_table(words.where(F.col("n") >= least).select(single)), common, (1,), least)
-    pairs = stripes.select(F.explode("next").alias("next"), "prefix").select(F.concat("prefix", F.array("next")))
-    stripes = stripes.union(_merged_stripes(texts, frequent_table(pairs), common, (2, 3), least))
-
-    extended = stripes.select("prefix", F.explode(F.arrays_zip("next", "n")).alias("e")).select(
-        F.concat("prefix", F.array("e.next")).alias("words"), F.col("e.n").alias("a"))
-    alone = stripes.where(F.size("prefix") == 1).groupBy(F.col("prefix").alias("words")).agg(F.sum("total").alias("a"))
-    counts = materialize(extended.union(alone))
-    longer = stripes.select(F.col("prefix").alias("words"), F.col("most").alias("a")).union(
-        extended.select(F.slice("words", 2, LONGEST).alias("words"), "a")).groupBy("words").agg(F.max("a").alias("longer"))
+    common = frequent_table(words.where(F.col("n") > max(least, everything // COMMON)).select("token"))
+    known = frequent = words.where(F.col("n") >= least).select(F.col("token").alias("key"), F.array("token").alias("words"))
+    counts, longer = [], []
+    for width in range(1, LONGEST):
+        stripes = merged_stripes(texts, frequent_table(frequent.select("key")), common, width, least)
+        if width == 1:
+            counts.append(stripes.groupBy("key").agg(F.sum("total").alias("a")).join(known, "key").select("words", "a"))
+        longer.append(stripes.join(frequent, "key").select("words", F.col("most").alias("longer")))
+        frequent = materialize(stripes.select("key", F.explode(F.arrays_zip("next", "longer", "n")).alias("e")).join(frequent.select("key", "words"), "key").select(
+            F.col("e.longer").alias("key"), F.concat("words", F.array("e.next")).alias("words"), F.col("e.n").alias("a")))
+        counts.append(frequent.select("words", "a"))
+        longer.append(frequent.select(F.slice("words", 2, LONGEST), "a"))
+    counts = materialize(reduce(DataFrame.union, counts))
+    longer = reduce(DataFrame.union, longer).groupBy("words").agg(F.max("longer").alias("longer"))
     phrases = counts.where(F.size("words") > 1).join(longer, "words", "left").where(
         F.coalesce(100 * F.col("longer").cast("decimal(20,0)") < subsumed_percent * F.col("a").cast("decimal(20,0)"), F.lit(True)))
 
