@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrahex.functions import vocab
 from terrahex.operators import cells
+from terrahex.sources import storage
 
 AIR_COLUMNS = ["datetime", "value", "sensor_id", "location_id", "location_name", "city", "country",
                "latitude", "longitude", "parameter", "unit", "fetched_at"]
@@ -49,6 +50,28 @@ def air_cell_hour(readings: DataFrame) -> DataFrame:
                       "station_count", "country", F.lit("openaq").alias("data_source"))
 
 
+def store_cell_hours(cell_hours: DataFrame, path: str, load: int) -> None:
+    """Stores hexagon-hours by date; days that are stored already are replaced."""
+    rows = cell_hours.withColumns({"load": F.lit(load), "date": F.to_date("timestamp")})
+    storage.replace_partitions(rows, path, "date", order=("timestamp", "cell_id"))
+
+
+def stored_cell_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``store_cell_hours`` writes."""
+    return spark.read.parquet(path)
+
+
+def refresh_cell_hours(readings: DataFrame, late, path: str, load: int) -> None:
+    """Recomputes the days touched by any reading fetched at or after ``late``, from all readings, and replaces them.
+
+    Days are whole in UTC, and a repeat of a reading has the same time, so other days can't change.
+    """
+    day = F.to_date("datetime")
+    touched = readings.where(F.col("fetched_at") >= F.lit(late)).select(day.alias("date")).distinct()
+    of_days = readings.withColumn("date", day).join(F.broadcast(touched), "date", "left_semi").drop("date")  # there are few days
+    store_cell_hours(air_cell_hour(of_days), path, load)
+
+
 def normalize_units(df: DataFrame) -> DataFrame:
     """Maps free-text unit spellings onto unit codes, flagging unknown units."""
     code = vocab.map_lookup(vocab.UNIT_CODES, F.lower(F.trim(F.col("unit"))))

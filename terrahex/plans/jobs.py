@@ -1,8 +1,9 @@
 """Jobs over a folder of landed tables, one function per report or table.
 
 Each job takes ``(spark, root)``, where ``root`` holds the feed tables as
-Parquet (``<root>/<table>.parquet``), and returns a lazy DataFrame.  Writing
-is left to the caller or to the sinks in ``terrahex.sources.storage``.
+Parquet (``<root>/<table>.parquet``), and returns a DataFrame.  Jobs that keep a
+table write it with the sinks in ``terrahex.sources.storage`` and return what is stored.  Its place is
+``out``, or a new folder under the session's checkpoint folder where that isn't given.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrahex.session import ensure_checkpoint_dir, prepare
+from terrahex.session import prepare
 from terrahex.streaming import air as air_stream
 from terrahex.streaming import traffic as traffic_stream
 from terrahex.operators import air, cells, fill, fire, profile, spatial, terrain, traffic, weather
 from terrahex.plans import unified
-from terrahex.sources import catalog
+from terrahex.sources import catalog, storage
 from terrahex.sources import payloads as pl
 
 UTC = dt.timezone.utc
@@ -34,11 +35,54 @@ def ts(*parts) -> dt.datetime:
 
 # ----------------------------------------------------------------------------- air quality
 
-def air_cell_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly pollutant statistics per hexagon from the air readings."""
+def _stored(df: DataFrame, name: str, out: str | None, *keys: str, dates: str | None = None, order: tuple[str, ...] = ()) -> DataFrame:
+    """Writes ``df`` by ``keys`` (and by the UTC date of the column ``dates``), replacing their partitions, and returns the stored table."""
+    spark = df.sparkSession
+    path = out or storage.run_folder(spark, name)
+    rows, keys = (df.withColumn("date", F.to_date(dates)), (*keys, "date")) if dates else (df, keys)
+    storage.replace_partitions(rows, path, *keys, order=order)
+    return storage.read_table(spark, path, rows).select(df.columns)
+
+
+def _air_cells(spark, root):
     return air.air_cell_hour(table(spark, root, "air_readings"))
 
 
+def air_cell_hour(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly pollutant statistics per hexagon from the air readings, stored by date."""
+    return _stored(_air_cells(spark, root), "air-cell-hour", out, dates="timestamp", order=("timestamp", "cell_id"))
+
+
+def air_cell_hour_refresh(spark: SparkSession, root: str, late: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """The hexagon-hour air table built by a first load, and brought up to date with what was fetched from ``late`` on.
+
+    The second load replaces only the days that late readings touch; ``load`` tells which one wrote a row.
+    """
+    readings, late = table(spark, root, "air_readings"), late or ts(2024, 2, 15)
+    path = out or storage.run_folder(spark, "air-cells")
+    first = readings.where(F.col("fetched_at") < F.lit(late))
+    air.store_cell_hours(air.air_cell_hour(first), path, load=1)
+    air.refresh_cell_hours(readings, late, path, load=2)
+    return air.stored_cell_hours(spark, path).select("timestamp", "cell_id", "variable", "mean", "std", "min", "max", "station_count", "country", "load")
+
+
+def weather_history_append(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The long weather history, to which the collected readings are appended month by month.
+
+    The last month is loaded twice, as after a run that was cut off, and still counts once.
+    """
+    readings = storage.long_measurements(table(spark, root, "weather_readings"))
+    path = out or storage.run_folder(spark, "weather-history")
+    month = F.date_format("timestamp", "yyyy-MM")
+    months = sorted(r[0] for r in readings.select(month).distinct().collect())
+    rows = readings.withColumn("date", F.to_date("timestamp"))
+    for m in [*months, *months[-1:]]:
+        start = F.lit(f"{m}-01 00:00:00").cast("timestamp")
+        of_month = rows.where((F.col("timestamp") >= start) & (F.col("timestamp") < F.add_months(start, 1).cast("timestamp")))
+        storage.append_load(of_month, path, m, "country", "date")
+    return storage.read_table(spark, path, rows).select(readings.columns) if months else readings
+
+
 def air_reading_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One air reading per (datetime, sensor, parameter), earliest fetch first."""
     return air.dedup_readings(table(spark, root, "air_readings"))
@@ -110,7 +154,7 @@ def _clean_traffic(spark, root):
 
 
 def _pm25_observed(spark, root):
-    ach = air_cell_hour(spark, root)
+    ach = _air_cells(spark, root)
     return ach.where(F.col("variable") == "pm25_ugm3").select("timestamp", "cell_id", F.col("mean").alias("pm25_ugm3"))
 
 
@@ -166,7 +210,7 @@ def ventilation_index(spark: SparkSession, root: str) -> DataFrame:
 def pollution_episode_risk(spark: SparkSession, root: str) -> DataFrame:
     """Hexagon-hours at risk of a pollution episode."""
     wind = weather_cell_hour(spark, root).where(F.col("variable") == "wind_speed_ms")
-    pm = air_cell_hour(spark, root).where(F.col("variable") == "pm25_ugm3")
+    pm = _air_cells(spark, root).where(F.col("variable") == "pm25_ugm3")
     return spatial.pollution_episode_risk(boundary_layer_cell_hour(spark, root), wind, pm)
 
 
@@ -317,7 +361,7 @@ def table_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per-variable profile of the hexagon-hour air table."""
-    return profile.feature_table_profile(air_cell_hour(spark, root))
+    return profile.feature_table_profile(_air_cells(spark, root))
 
 
 def ingest_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +434,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_source_features(spark: SparkSession, root: str) -> DataFrame:
     """Heat index and PM2.5 to PM10 ratio per hexagon-hour."""
-    a = air_cell_hour(spark, root)
+    a = _air_cells(spark, root)
     w = weather_cell_hour(spark, root)
     av = a.groupBy("timestamp", "cell_id").agg(
         F.first(F.when(F.col("variable") == "pm25_ugm3", F.col("mean")), ignorenulls=True).alias("pm25"),
@@ -420,7 +464,7 @@ def neighbor_features(spark: SparkSession, root: str) -> DataFrame:
 def resolution_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Air cell-hour statistics rolled up exactly to resolution-7 parent cells."""
     from terrahex.functions import hexgrid
-    ch = air_cell_hour(spark, root).withColumn("parent", hexgrid.parent_cell(F.col("cell_id"), 8, 7))
+    ch = _air_cells(spark, root).withColumn("parent", hexgrid.parent_cell(F.col("cell_id"), 8, 7))
     r = spatial.rollup_stats(ch, ["timestamp", "parent", "variable"], "station_count", "mean", "std", "min", "max")
     r = cells.add_centre(r.withColumnRenamed("parent", "cell_id"))
     return r.select("timestamp", "cell_id", "cell_lat", "cell_lon", "variable", "mean", "std", "min", "max", "station_count")
@@ -445,7 +489,7 @@ def cells_in_polygon(spark: SparkSession, root: str) -> DataFrame:
 
 def geojson_export(spark: SparkSession, root: str) -> DataFrame:
     """Air cell-hour rows of PM2.5 as GeoJSON features."""
-    a = air_cell_hour(spark, root).where(F.col("variable") == "pm25_ugm3")
+    a = _air_cells(spark, root).where(F.col("variable") == "pm25_ugm3")
     return spatial.geojson_features(a.select("cell_id", "timestamp", "mean", "station_count"))
 
 
@@ -474,7 +518,7 @@ def unified_dataset(spark: SparkSession, root: str, start: dt.datetime | None =
     spine = unified.cell_hour_spine(_station_cells(spark, root, country), start or first, end or last)
     tch = traffic_cell_hour(spark, root).drop("prefecture")
     return unified.unified_dataset(
-        air_cell_hour(spark, root), weather_cell_hour(spark, root), satellite_weather_cell_hour(spark, root),
+        _air_cells(spark, root), weather_cell_hour(spark, root), satellite_weather_cell_hour(spark, root),
         boundary_layer_cell_hour(spark, root), fire_cell_hour(spark, root), tch, terrain_cells(spark, root), spine)
 
 
@@ -530,12 +574,6 @@ def weather_feed_union(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- streams
 
-def _run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a stream, under the session's shared checkpoint folder."""
-    import uuid
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def landed(root: str, name: str) -> str:
     """A pattern for a table to stream from, which may be one file or a folder of them."""
     return f"{root.rstrip('/')}/{name}.parque[t]"
@@ -544,7 +582,7 @@ def landed(root: str, name: str) -> str:
 def stream_air_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Streams the air readings into the long table, drained once, and returns the appended table."""
     prepare(spark)
-    run = _run_folder(spark, "air-ingest")
+    run = storage.run_folder(spark, "air-ingest")
     stream = air_stream.landed_readings(spark, landed(root, "air_readings"), table(spark, root, "air_readings").schema)
     for q in air_stream.start_air_ingest(stream, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"):
         q.awaitTermination()
@@ -554,7 +592,7 @@ def stream_air_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_air_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Streams the air readings through cross-batch deduplication, drained once."""
     prepare(spark)
-    run = _run_folder(spark, "air-dedup")
+    run = storage.run_folder(spark, "air-dedup")
     stream = air_stream.landed_readings(spark, landed(root, "air_readings"), table(spark, root, "air_readings").schema)
     air_stream.start_air_dedup(stream, f"{run}/candidates", f"{run}/checkpoint").awaitTermination()
     return air_stream.deduplicated(spark, f"{run}/candidates")
@@ -563,7 +601,7 @@ def stream_air_dedup(spark: SparkSession, root: str) -> DataFrame:
 def stream_traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     """Streams the traffic lines into hexagon-hour partials, drained once, and merges them."""
     prepare(spark)
-    run = _run_folder(spark, "traffic-cell-hour")
+    run = storage.run_folder(spark, "traffic-cell-hour")
     stream = traffic_stream.landed_lines(spark, landed(root, "traffic_lines"))
     traffic_stream.start_traffic_cell_hour(stream, f"{run}/partials", f"{run}/checkpoint").awaitTermination()
     return traffic_stream.cell_hours(spark, f"{run}/partials")
