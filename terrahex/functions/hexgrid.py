@@ -307,6 +307,21 @@ def parent_cell(cell: Column, child_res: int, parent_res: int) -> Column:
     return F.lower(F.hex(p))
 
 
+#: Base cells that are pentagons; they and their central descendants have no child with digit 1.
+PENTAGONS = (4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117)
+
+
+def child_cells(cell: Column, parent_res: int) -> Column:
+    """The cells one resolution finer within a cell: seven, or six within a pentagon."""
+    h = F.conv(cell, 16, 10).cast("long")
+    place = 3 * (14 - parent_res)  # of the children's digit
+    open_digit = h.bitwiseAND(F.lit(~((15 << 52) | (7 << place)))).bitwiseOR(F.lit((parent_res + 1) << 52))
+    children = F.transform(F.array(*[F.lit(d) for d in range(7)]), lambda d: F.lower(F.hex(open_digit.bitwiseOR(d.cast("long") * F.lit(1 << place)))))
+    digits = F.shiftright(h, place + 3).bitwiseAND(F.lit((1 << (3 * parent_res)) - 1))
+    pentagon = (digits == 0) & F.shiftright(h, 45).bitwiseAND(F.lit(127)).isin(*PENTAGONS)
+    return F.when(pentagon, F.concat(F.slice(children, 1, 1), F.slice(children, 3, 5))).otherwise(children)
+
+
 def with_neighbors(df, cell: str, out: str = "neighbor_id", ring_out: str = "ring", k: int = 2):
     """One row per cell and other cell within ``k`` rings; each ring is what touches the last one."""
 

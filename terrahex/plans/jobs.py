@@ -18,7 +18,7 @@ from terrahex.streaming import air as air_stream
 from terrahex.streaming import traffic as traffic_stream
 from terrahex.operators import air, cells, fill, fire, profile, spatial, terrain, traffic, weather
 from terrahex.plans import unified
-from terrahex.sources import catalog, storage
+from terrahex.sources import archives, catalog, elevation, files, stations, storage
 from terrahex.sources import payloads as pl
 
 UTC = dt.timezone.utc
@@ -93,9 +93,13 @@ def unit_normalization(spark: SparkSession, root: str) -> DataFrame:
     return air.normalize_units(table(spark, root, "air_readings"))
 
 
-def measurement_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Air readings that fail validation, with every reason."""
-    return air.quarantined(table(spark, root, "air_readings"))
+def measurement_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Air readings that fail validation, with every reason; they and the clean ones are stored in tables of their own."""
+    path = out or storage.run_folder(spark, "air-validation")
+    clean, held_back = air.split_clean(table(spark, root, "air_readings"))
+    storage.replace_partitions(clean.withColumn("date", F.to_date("datetime")), f"{path}/clean", "country", "date")
+    storage.replace_partitions(held_back, f"{path}/quarantine", "country")
+    return storage.read_table(spark, f"{path}/quarantine", held_back).select("datetime", "sensor_id", "parameter", "value", "latitude", "longitude", "reasons")
 
 
 def station_hour_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -216,9 +220,15 @@ def pollution_episode_risk(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- fires
 
-def fire_detection_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated fire detections as three long rows per fire."""
-    return fire.fire_long(_fires(spark, root))
+def fire_detection_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed, deduplicated fire detections as three long rows per fire, stored by date.
+
+    ``<out>/dropped`` counts each product's rows and those dropped as malformed.
+    """
+    path = out or storage.run_folder(spark, "fires")
+    typed = fire.type_detections(table(spark, root, "fire_detections"))
+    storage.replace_partitions(typed.groupBy("product").agg(F.count("*").alias("rows"), F.count_if("malformed").alias("malformed")), f"{path}/dropped", "product")
+    return _stored(fire.fire_long(_fires(spark, root)), "fires", f"{path}/table", dates="timestamp")
 
 
 def fire_detection_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -259,9 +269,12 @@ def smoke_arrival(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- traffic
 
-def traffic_clean_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed five-minute traffic counts in UTC with mesh-square centres."""
-    return _clean_traffic(spark, root)
+def traffic_clean_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed five-minute traffic counts in UTC with mesh-square centres, stored by prefecture and date.
+
+    See ``traffic_drop_report`` for the lines dropped.
+    """
+    return _stored(_clean_traffic(spark, root), "traffic", out, "prefecture", dates="timestamp")
 
 
 def traffic_drop_report(spark: SparkSession, root: str) -> DataFrame:
@@ -280,11 +293,11 @@ def traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     return traffic.traffic_cell_hour(traffic.clean_lines(lines), lines)
 
 
-def traffic_cell_hour_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Traffic cell-hours merged exactly from per-archive partial summaries."""
+def traffic_cell_hour_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Traffic cell-hours merged exactly from partial summaries, which are stored for each archive."""
     lines = table(spark, root, "traffic_lines")
     partials = traffic.traffic_partials(_clean_traffic_with_batch(lines), lines=lines)
-    return traffic.merge_traffic_partials(partials)
+    return traffic.merge_traffic_partials(_stored(partials, "traffic-partials", out, "member_name"))
 
 
 def _clean_traffic_with_batch(lines):
@@ -470,6 +483,11 @@ def resolution_rollup(spark: SparkSession, root: str) -> DataFrame:
     return r.select("timestamp", "cell_id", "cell_lat", "cell_lon", "variable", "mean", "std", "min", "max", "station_count")
 
 
+def air_cell_hour_regional(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly air values for all hexagons of each region that has a station, observed or the region's mean."""
+    return spatial.spread_to_children(_air_cells(spark, root), resolution_rollup(spark, root))
+
+
 def cell_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Extent of the station hexagons."""
     return spatial.cell_coverage(cell_index(spark, root))
@@ -532,9 +550,24 @@ def training_table(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- landed payloads
 
-def air_quality_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Landed measurement pages as deduplicated long readings."""
-    return pl.air_measurements(table(spark, root, "payloads"), table(spark, root, "sensors"))
+def air_quality_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Landed measurement pages as deduplicated long readings, appended to the long table by country and date.
+
+    The load is named after the newest payload, so ingesting the same ones again adds nothing.  Payloads that can't be parsed are set aside in ``<out>/failed``.
+    """
+    payloads = table(spark, root, "payloads").where("feed = 'openaq_measurements'")
+    path = out or storage.run_folder(spark, "air-quality")
+    newest = payloads.agg(F.date_format(F.max("landed_at"), "yyyy-MM-dd-HH-mm-ss")).first()[0] or "empty"
+    storage.append_load(pl.failed(payloads), f"{path}/failed", newest)
+    readings = pl.air_measurements(payloads, table(spark, root, "sensors"))
+    rows = readings.withColumn("date", F.to_date("datetime"))
+    storage.append_load(rows, f"{path}/table", newest, "country", "date")
+    return storage.read_table(spark, f"{path}/table", rows).select(readings.columns)
+
+
+def payload_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Landed responses that must be fetched again, per feed and landing day."""
+    return pl.parse_failures(table(spark, root, "payloads"))
 
 
 def sensor_registry_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -572,6 +605,33 @@ def weather_feed_union(spark: SparkSession, root: str) -> DataFrame:
     return pl.weather_feed_union(table(spark, root, "payloads"))
 
 
+# ----------------------------------------------------------------------------- landed files
+
+def traffic_archive_decode(spark: SparkSession, root: str) -> DataFrame:
+    """The count lines in the landed monthly archives, as text."""
+    return archives.decode_archives(table(spark, root, "traffic_archives"))
+
+
+def traffic_archive_check(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed archives are damaged or incomplete, down to the files inside."""
+    return archives.check_archives(table(spark, root, "traffic_archives"))
+
+
+def traffic_station_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One row per road-traffic station from all landed lists."""
+    return stations.merge_stations(table(spark, root, "traffic_station_files"))
+
+
+def mixed_encoding_read(spark: SparkSession, root: str) -> DataFrame:
+    """Weather readings from landed CSV files in several encodings, typed like the long weather table."""
+    return files.read_mixed_encoding(table(spark, root, "weather_files"), table(spark, root, "weather_readings").schema)
+
+
+def elevation_lookup_pairing(spark: SparkSession, root: str) -> DataFrame:
+    """The lattice points of all elevation lookups with the answered elevations."""
+    return elevation.pair_lookups(table(spark, root, "elevation_lookups"))
+
+
 # ----------------------------------------------------------------------------- streams
 
 def landed(root: str, name: str) -> str:

@@ -1,49 +1,25 @@
-"""Elevation lookups: pair answered elevations with the lattice points that were requested.
-
-A lookup request carries up to a thousand points of one country's lattice in a
-fixed order and the answer lists one result per point in the same order,
-without coordinates.  Pairing is by batch and position: both sides are
-exploded with their positions and joined on (batch_id, position), a plain
-equi-join that shuffles both sides by batch.  A batch that got no answer keeps
-its points with NULL elevation so it can be asked again.
-"""
+"""Elevation lookups: answered elevations paired with the lattice points that were asked for."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 KM_PER_DEGREE = 111.0
-
-REQUEST_SCHEMA = T.StructType([
-    T.StructField("locations", T.ArrayType(T.StructType([
-        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())]))),
-])
-ANSWER_SCHEMA = T.StructType([
-    T.StructField("results", T.ArrayType(T.StructType([T.StructField("elevation", T.DoubleType())]))),
-])
+ANSWER = "results array<struct<elevation: double>>"
 
 
-def pair_lookups(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """Lattice points with their answered elevation, country and grid step.
+def pair_lookups(lookups: DataFrame) -> DataFrame:
+    """Each point asked for with its elevation, country and grid step.
 
-    ``requests``: batch_id, country, step_deg, body (JSON with ``locations``).
-    ``answers``: batch_id, body (JSON with ``results``), possibly missing or
-    truncated.  An answer whose result count differs from the request's point
-    count cannot be paired by position and is treated as missing.
+    A lookup has ``latitudes`` and ``longitudes`` of up to some thousand points, and ``body``, the JSON answer with one result per point in
+    the same order.  Question and answer are in one row, so nothing is joined.  Where there is no whole answer, or one with
+    another number of results, points can't be paired and have a NULL elevation, so that they can be asked for again.
     """
-    req = requests.select("batch_id", "country", "step_deg",
-                          F.from_json("body", REQUEST_SCHEMA)["locations"].alias("locs"))
-    ans = answers.select("batch_id", F.from_json("body", ANSWER_SCHEMA)["results"].alias("res"))
-    ans = ans.dropDuplicates(["batch_id"]).withColumn("n_res", F.size("res"))
-    points = req.select("batch_id", "country", "step_deg", F.size("locs").alias("n_req"),
-                        F.posexplode("locs").alias("pos", "loc"))
-    results = ans.select("batch_id", "n_res", F.posexplode("res").alias("pos", "r"))
-    j = points.join(results, ["batch_id", "pos"], "left")
-    ok = F.col("n_res") == F.col("n_req")
-    return j.select(
-        "batch_id", "pos", F.col("loc.latitude").alias("latitude"), F.col("loc.longitude").alias("longitude"),
-        F.when(ok, F.col("r.elevation")).alias("elevation_m"), "country",
-        F.col("step_deg").alias("grid_resolution_deg"),
-        (F.col("step_deg") * KM_PER_DEGREE).alias("grid_resolution_km"))
+    answered = lookups.withColumn("results", F.when(F.try_parse_json("body").isNotNull(), F.from_json("body", ANSWER)["results"]))
+    asked = F.arrays_zip(F.col("latitudes").alias("latitude"), F.col("longitudes").alias("longitude"))
+    whole = F.size("results") == F.size("latitudes")
+    points = answered.withColumn("results", F.when(whole, F.col("results"))).select(
+        "lookup_id", "country", "grid_resolution_deg", "results", F.posexplode(asked).alias("position", "p"))
+    return points.select("lookup_id", "position", "p.latitude", "p.longitude", F.get("results", F.col("position"))["elevation"].alias("elevation_m"),
+                         "country", "grid_resolution_deg", (F.col("grid_resolution_deg") * KM_PER_DEGREE).alias("grid_resolution_km"))

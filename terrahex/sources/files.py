@@ -1,98 +1,86 @@
-"""Landed text files whose encoding varies by file, and zipped monthly archives of count lines.
+"""CSV files as landed, one row per file, whose text encodings differ.
 
-Both readers list files with Spark's ``binaryFile`` source, so every file is
-decoded on an executor; one file (or one archive) is one task, which bounds a
-task's memory by the largest file.  Decoded lines are parsed with ``from_csv``
-under a given schema, inside the JVM.
+A file is decoded and split into records in one piece, with Python's own CSV reader, so quoted commas, quotes and line breaks
+survive in any encoding.  Values are cast to their types by Spark.
 """
 
 from __future__ import annotations
 
+import csv
 import io
-import zipfile
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Encodings tried in order after byte-order marks: strict UTF-8, then the
-# Japanese Windows code page, then Latin-1, which accepts any byte string.
-FALLBACK_ENCODINGS = ("utf-8", "cp932", "latin-1")
+#: Byte order marks and what they stand for.
+MARKS = {b"\xef\xbb\xbf": "utf-8-sig", b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16"}
+#: Encodings of files without a mark, the first that fits the whole file. CP932 includes Shift-JIS, and Latin-1 fits any.
+ENCODINGS = ("utf-8", "cp932", "latin-1")
+#: Records that are handed to Spark at once.
+RECORDS = 10_000
 
 
 def decode_bytes(raw: bytes) -> tuple[str, str]:
-    """(text, encoding) of one file: a byte-order mark decides, else the first encoding that fits."""
-    if raw.startswith(b"\xef\xbb\xbf"):
-        return raw[3:].decode("utf-8", errors="replace"), "utf-8-sig"
-    if raw.startswith(b"\xff\xfe") or raw.startswith(b"\xfe\xff"):
-        return raw.decode("utf-16", errors="replace"), "utf-16"
-    for enc in FALLBACK_ENCODINGS:
+    """A file's text and encoding."""
+    for mark, encoding in MARKS.items():
+        if raw.startswith(mark):
+            return raw.decode(encoding, errors="replace"), encoding
+    for encoding in ENCODINGS:
         try:
-            return raw.decode(enc), enc
+            return raw.decode(encoding), encoding
         except UnicodeDecodeError:
-            continue
-    return raw.decode("latin-1"), "latin-1"
+            pass
+    raise AssertionError("latin-1 fits any bytes")
 
 
-_DECODED = T.StructType([T.StructField("text", T.StringType()), T.StructField("encoding", T.StringType())])
+def records(text: str) -> Iterator[dict[str, str]]:
+    """The records of a CSV text by the names in its first line; blank lines are none, and empty values are left out."""
+    csv.field_size_limit(1 << 30)
+    rows = csv.reader(io.StringIO(text, newline=""))
+    names = [n.strip() for n in next(rows, [])]
+    for row in rows:
+        if row:
+            yield {n: v for n, v in zip(names, row) if v != ""}
 
 
-@F.pandas_udf(_DECODED)
-def _decode(content: pd.Series) -> pd.DataFrame:
-    pairs = [decode_bytes(bytes(b)) for b in content]
-    return pd.DataFrame({"text": [p[0] for p in pairs], "encoding": [p[1] for p in pairs]})
+def _read(columns: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text, encoding = decode_bytes(batch.column(1)[i].as_py() or b"")
+                found = list(records(text))
+                for at in range(0, len(found), RECORDS):
+                    part = found[at : at + RECORDS]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([batch.column(0)[i].as_py()] * len(part), pa.int64()), pa.array([encoding] * len(part)),
+                         *(pa.array([r.get(c) for r in part], pa.string()) for c in columns)],
+                        names=["file_id", "encoding", *(f"c{k}" for k in range(len(columns)))])
 
+    return run
 
-def _lines(text_col: str) -> F.Column:
-    return F.split(F.regexp_replace(F.col(text_col), "\r\n?", "\n"), "\n")
 
+def read_mixed_encoding(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """The records of all files (``file_id``, ``content``) under ``schema``, with each one's ``file_id`` and ``encoding``.
 
-def read_mixed_encoding_csv(spark: SparkSession, folder: str, schema: T.StructType, header: bool = True,
-                            glob: str = "*.csv") -> DataFrame:
-    """A folder of CSV files in differing encodings as one typed table, with each row's file and encoding."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-             .load(folder).select("path", _decode(F.col("content")).alias("d")))
-    lines = files.select("path", F.col("d.encoding").alias("encoding"), F.posexplode(_lines("d.text")).alias("line_no", "line"))
-    lines = lines.where((F.length("line") > 0) & ((F.col("line_no") > 0) | F.lit(not header)))
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = lines.select("path", "encoding", F.from_csv("line", ddl, {"mode": "PERMISSIVE"}).alias("r"))
-    return parsed.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], "path", "encoding")
-
-
-_ARCHIVE_LINES = T.StructType([
-    T.StructField("archive", T.StringType()), T.StructField("member_name", T.StringType()),
-    T.StructField("inner_file", T.StringType()), T.StructField("encoding", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
-])
-
+    Columns are found by the names in a file's first line.  Columns that it lacks, empty values and values that don't fit
+    their type are NULL.
+    """
+    texts = ", ".join(f"c{k} string" for k in range(len(schema)))
+    rows = files.select("file_id", "content").mapInArrow(_read(schema.names), f"file_id long, encoding string, {texts}")
+    typed = [F.col(f"c{k}").try_cast(f.dataType).alias(f.name) for k, f in enumerate(schema)]
+    return rows.select(*typed, "file_id", "encoding")
 
-def _unpack(batches):
-    """Yields the text lines of every CSV member of each zip archive, one archive at a time."""
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            archive = path.rsplit("/", 1)[-1]
-            with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
-                for info in z.infolist():
-                    if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                        continue
-                    text, enc = decode_bytes(z.read(info))
-                    rows = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
-                    yield pd.DataFrame({"archive": archive, "member_name": archive, "inner_file": info.filename,
-                                        "encoding": enc, "line_no": range(len(rows)), "line": rows})
 
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(f, list(r.items())) for f, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for r in records(body or "")]
+        yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in rows], pa.int64()), pa.array([r for _, r in rows], pa.map_(pa.string(), pa.string()))],
+                                         names=["file_id", "record"])
 
-def read_zip_archives(spark: SparkSession, folder: str, columns: list[str], glob: str = "*.zip") -> DataFrame:
-    """Raw lines of the CSV files inside zip archives, split into string ``columns``.
 
-    The header line of each CSV is dropped.  ``member_name`` is not a CSV
-    column: it is the archive's file name, from which callers take the
-    prefecture and month.
-    """
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-           .load(folder).select("path", "content"))
-    lines = raw.mapInPandas(_unpack, _ARCHIVE_LINES).where((F.col("line_no") > 0) & (F.length("line") > 0))
-    csv_columns = [c for c in columns if c != "member_name"]
-    ddl = ", ".join(f"`{c}` STRING" for c in csv_columns)
-    parsed = lines.select("member_name", "inner_file", "encoding", F.from_csv("line", ddl).alias("r"))
-    return parsed.select("member_name", *[F.col(f"r.{c}").alias(c) for c in csv_columns], "inner_file", "encoding")
+def csv_records(files: DataFrame) -> DataFrame:
+    """Each record of CSV texts (``file_id``, ``body``) as a map from field name to value, for files whose fields differ."""
+    return files.select("file_id", "body").mapInArrow(_records, "file_id long, record map<string, string>")

@@ -1,81 +1,56 @@
-"""Road-traffic station lists landed as CSV and JSON files with differing field names.
+"""Road-traffic station lists, landed as CSV and JSON texts with differing field names.
 
-Each file names its fields in Japanese or English.  The field names of every
-file are mapped onto one vocabulary (station id, name, latitude, longitude),
-the files are unioned, rows without usable coordinates are dropped, and each
-station id keeps one row: the one with a name, then the smallest coordinates.
-CSV files are decoded per file on the executors (their encodings differ);
-JSON files are read by Spark's JSON source with the union of their fields.
+Every list names its fields in Japanese or English.  All records become maps, whose names are looked up in one vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrahex.operators.cells import valid_point
-from terrahex.sources.files import _decode
+from terrahex.sources.files import csv_records
 
-# Field spellings accepted for each station field, Japanese and English.
+#: Names of each station field, in lower case; the first that has a value counts.
 STATION_FIELDS = {
     "station_id": ["station_id", "point_number", "point_id", "id", "code", "地点番号", "観測地点番号", "観測地点id"],
-    "name": ["name", "station_name", "point_name", "地点名", "観測地点名"],
+    "name": ["name", "station_name", "point_name", "地点名", "観測地点名", "地点名称"],
     "latitude": ["latitude", "lat", "緯度"],
     "longitude": ["longitude", "lon", "lng", "経度"],
 }
-
-
-def _csv_stations(spark: SparkSession, folder: str) -> DataFrame:
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-             .load(folder).select("path", _decode(F.col("content")).alias("d")))
-    lines = files.select("path", F.split(F.regexp_replace("d.text", "\r\n?", "\n"), "\n").alias("lines"))
-    header = F.transform(F.split(F.element_at("lines", 1), ","), lambda h: F.lower(F.trim(h)))
-    idx = {f: F.greatest(*[F.array_position(header, a) for a in names]) for f, names in STATION_FIELDS.items()}
-    rows = lines.select("path", *[v.alias(f"i_{k}") for k, v in idx.items()],
-                        F.explode(F.slice("lines", 2, 1 << 30)).alias("line")).where(F.length(F.trim("line")) > 0)
-    values = F.split("line", ",")
-
-    def field(k: str) -> Column:
-        i = F.col(f"i_{k}")
-        return F.when(i > 0, F.trim(F.element_at(values, i.cast("int"))))
-
-    return rows.select("path", *[field(k).alias(k) for k in STATION_FIELDS])
-
-
-def _json_stations(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        j = (spark.read.option("multiLine", True).option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.json").json(folder))
-    except Exception as e:
-        if "UNABLE_TO_INFER_SCHEMA" in str(e) or "PATH_NOT_FOUND" in str(e):
-            return None
-        raise
-    if "stations" in j.columns:
-        j = j.select(F.explode("stations").alias("s")).select("s.*")
-    names = {c.lower(): c for c in j.columns}
-
-    def field(k: str) -> Column:
-        hits = [F.col(f"`{names[a]}`").cast("string") for a in STATION_FIELDS[k] if a in names]
-        return F.coalesce(*hits) if hits else F.lit(None).cast("string")
-
-    return j.select(F.input_file_name().alias("path"), *[field(k).alias(k) for k in STATION_FIELDS])
-
-
-def merge_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per station id with valid coordinates, from every CSV and JSON file under ``folder``."""
-    parts = [_csv_stations(spark, folder)]
-    js = _json_stations(spark, folder)
-    if js is not None:
-        parts.append(js)
-    u = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    u = u.select(F.trim("station_id").alias("station_id"), F.trim("name").alias("name"),
-                 F.col("latitude").try_cast("double").alias("latitude"),
-                 F.col("longitude").try_cast("double").alias("longitude"), "path")
-    ok = (F.col("station_id").isNotNull() & (F.col("station_id") != "") & valid_point(F.col("latitude"), F.col("longitude"))
-          & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
-    u = u.where(ok)
-    pick = F.min_by(F.struct("name", "latitude", "longitude", "path"),
-                    F.struct(F.col("name").isNull(), "latitude", "longitude", "path"))
-    best = u.groupBy("station_id").agg(pick.alias("b"), F.count("*").alias("listings"))
-    return best.select("station_id", "b.name", "b.latitude", "b.longitude", "listings",
-                       F.col("b.path").alias("source_file"))
+#: Values that stand for none.
+MISSING = ["", "n/a", "null", "-"]
+
+
+def json_records(files: DataFrame) -> DataFrame:
+    """Each station of JSON texts (``file_id``, ``body``) as a map from field name to value.
+
+    A text is an array of stations, an object with the array under ``stations`` or ``locations``, or a single station; others give none.
+    """
+    many = "array<map<string, string>>"
+    whole = F.from_json("body", "map<string, string>")
+    nested = F.coalesce(F.try_element_at(whole, F.lit("stations")), F.try_element_at(whole, F.lit("locations")))
+    found = F.when(F.ltrim("body").startswith("["), F.from_json("body", many)).when(nested.isNotNull(), F.from_json(nested, many)).otherwise(F.array(whole))
+    return files.where(F.try_parse_json("body").isNotNull()).select("file_id", F.explode(found).alias("record")).where("record is not null")
+
+
+def merge_stations(files: DataFrame) -> DataFrame:
+    """One row per station id with usable coordinates, from all lists (``file_id``, ``file_name``, ``format``, ``body``).
+
+    Of several, one with a name is taken, then that with the smallest coordinates.  ``listings`` tells in how many different
+    files the station is; coordinates of zero are missing ones.
+    """
+    listed = csv_records(files.where("format = 'csv'")).union(json_records(files.where("format = 'json'")))
+    lower = F.transform_keys("record", lambda k, _: F.lower(F.trim(k)))
+
+    def field(names: list[str]):
+        values = [F.trim(F.try_element_at("fields", F.lit(n))) for n in names]
+        return F.coalesce(*[F.when(~F.lower(v).isin(*MISSING), v) for v in values])
+
+    rows = listed.withColumn("fields", lower).select("file_id", *[field(names).alias(k) for k, names in STATION_FIELDS.items()])
+    lat, lon = (F.col(c).try_cast("double") for c in ("latitude", "longitude"))
+    usable = rows.withColumns({"latitude": lat, "longitude": lon}).where(
+        F.col("station_id").isNotNull() & valid_point(F.col("latitude"), F.col("longitude")) & ((F.col("latitude") != 0) | (F.col("longitude") != 0)))
+    named = usable.join(files.select("file_id", "file_name"), "file_id")
+    best = F.min_by(F.struct("name", "latitude", "longitude"), F.struct(F.col("name").isNull(), "latitude", "longitude", "name"))
+    return named.groupBy("station_id").agg(best.alias("b"), F.count_distinct("file_name").alias("listings")).select("station_id", "b.*", "listings")
