@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrahex.session import prepare
+from terrahex.session import materialize, prepare
 from terrahex.streaming import air as air_stream
 from terrahex.streaming import traffic as traffic_stream
 from terrahex.operators import air, cells, fill, fire, profile, spatial, terrain, traffic, weather
@@ -426,11 +426,14 @@ def fill_tiered(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------- spine, features, spatial
 
 def _station_cells(spark, root, country=None):
-    r = table(spark, root, "air_readings").where(cells.valid_point(F.col("latitude"), F.col("longitude")))
+    """Hexagons with an air station, with their country and the hours of their first and last reading."""
+    r = table(spark, root, "air_readings").where(cells.valid_point(F.col("latitude"), F.col("longitude")) & F.col("datetime").isNotNull())
     if country:
         r = r.where(F.col("country") == country)
-    pts = r.select("latitude", "longitude", "country").distinct()
-    c = cells.index_points(pts, centre=None).groupBy("cell_id").agg(F.min("country").alias("country"))
+    hour = F.date_trunc("hour", "datetime")
+    pts = r.groupBy("latitude", "longitude").agg(F.min("country").alias("country"), F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"))
+    c = cells.index_points(materialize(pts), centre=None).groupBy("cell_id").agg(
+        F.min("country").alias("country"), F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"))
     return cells.add_centre(c)
 
 
@@ -526,23 +529,26 @@ def country_assignment(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("box_country") == F.col("reported_country")).alias("matches_reported"))
 
 
+def _unified(spark, root, start=None, end=None, country=None):
+    spine = unified.cell_hour_spine(_station_cells(spark, root, country), start or F.col("first_hour"), end or F.col("last_hour"))
+    lines = table(spark, root, "traffic_lines")
+    return unified.unified_dataset(
+        _air_cells(spark, root), weather_cell_hour(spark, root), satellite_weather_cell_hour(spark, root), boundary_layer_cell_hour(spark, root),
+        fire_cell_hour(spark, root), traffic.traffic_cell_hour(traffic.clean_lines(lines), lines).drop("prefecture"), terrain_cells(spark, root), spine)
+
+
 def unified_dataset(spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None,
-                    country: str | None = None) -> DataFrame:
-    """The flagship hexagon-hour feature table, for all countries and the whole period of the air readings unless told otherwise.
+                    country: str | None = None, out: str | None = None) -> DataFrame:
+    """The flagship hexagon-hour feature table, stored by country and date.
 
-    What no source knows stays NULL.
+    It has all countries, and for each hexagon the hours from its first air reading to its last, unless told otherwise.  What no source knows stays NULL.
     """
-    first, last = table(spark, root, "air_readings").agg(F.date_trunc("hour", F.min("datetime")), F.date_trunc("hour", F.max("datetime"))).first()
-    spine = unified.cell_hour_spine(_station_cells(spark, root, country), start or first, end or last)
-    tch = traffic_cell_hour(spark, root).drop("prefecture")
-    return unified.unified_dataset(
-        _air_cells(spark, root), weather_cell_hour(spark, root), satellite_weather_cell_hour(spark, root),
-        boundary_layer_cell_hour(spark, root), fire_cell_hour(spark, root), tch, terrain_cells(spark, root), spine)
+    return _stored(_unified(spark, root, start, end, country), "unified", out, "country", dates="timestamp", order=("timestamp", "cell_id"))
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready hexagon-hour table with neighbour statistics and PM2.5 lags."""
-    base = unified_dataset(spark, root)
+    base = _unified(spark, root)
     obs = _pm25_observed(spark, root)
     base = base.join(obs, ["timestamp", "cell_id"], "left")
     return unified.training_table(base, obs, "pm25_ugm3")
