@@ -44,6 +44,11 @@ def add_centre(df: DataFrame, cell: str = "cell_id", lat_out: str = "cell_lat",
     return df.join(cells, cell, "left")
 
 
+def centre_of() -> list[Column]:
+    """The centre of a group's cell, which is the same in all its rows, so that it needn't be looked up again."""
+    return [F.min(c).alias(c) for c in ("cell_lat", "cell_lon")]
+
+
 def stats_of(values: Column, prefix: str = "") -> list[Column]:
     """mean, sample std, min, max of a column, named ``<prefix>mean`` ..."""
     return [F.avg(values).alias(f"{prefix}mean"), F.stddev_samp(values).alias(f"{prefix}std"),
@@ -70,9 +75,8 @@ def station_then_cell(long: DataFrame, keys: list[str] | None = None, extra: dic
                        F.min(F.struct("latitude", "longitude")).alias("pt"),
                        *[c.alias(n) for n, c in extra.items()]))
     stage1 = stage1.withColumns({"latitude": F.col("pt.latitude"), "longitude": F.col("pt.longitude")}).drop("pt")
-    stage1 = index_points(stage1, centre=None, places=places)
+    stage1 = index_points(stage1, places=places)
     extras = [F.min(n).alias(n) for n in extra]
-    cells = (stage1.where(F.col("cell_id").isNotNull())
-                   .groupBy("timestamp", "cell_id", "variable", *keys)
-                   .agg(*stats_of(F.col("station_mean")), F.count("station_mean").alias("station_count"), *extras))
-    return add_centre(cells)
+    return (stage1.where(F.col("cell_id").isNotNull())
+                  .groupBy("timestamp", "cell_id", "variable", *keys)
+                  .agg(*centre_of(), *stats_of(F.col("station_mean")), F.count("station_mean").alias("station_count"), *extras))

@@ -290,27 +290,20 @@ def mesh_centres(spark: SparkSession, root: str) -> DataFrame:
 def traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly per-hexagon traffic statistics."""
     lines = table(spark, root, "traffic_lines")
-    return traffic.traffic_cell_hour(traffic.clean_lines(lines), lines)
+    return traffic.traffic_cell_hour(traffic.distinct_counts(lines, *traffic.CELL_HOUR_INPUT), lines)
 
 
 def traffic_cell_hour_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Traffic cell-hours merged exactly from partial summaries, which are stored for each archive."""
     lines = table(spark, root, "traffic_lines")
-    partials = traffic.traffic_partials(_clean_traffic_with_batch(lines), lines=lines)
+    partials = traffic.traffic_partials(traffic.distinct_counts(lines, "member_name", *traffic.CELL_HOUR_INPUT), lines=lines)
     return traffic.merge_traffic_partials(_stored(partials, "traffic-partials", out, "member_name"))
 
 
-def _clean_traffic_with_batch(lines):
-    t = traffic.drop_reasons(lines.select(*traffic.TRAFFIC_COLUMNS).distinct()).where(F.col("drop_reason").isNull())
-    lat, lon, _ = traffic.mesh_centre(F.col("mesh_code"))
-    return t.select("member_name", "timestamp", "link_number", F.col("volume").alias("traffic_volume"),
-                    lat.alias("latitude"), lon.alias("longitude"))
-
-
 def approx_links_per_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct road links per hexagon-hour."""
     lines = table(spark, root, "traffic_lines")
-    return traffic.approx_links_per_cell_hour(traffic.clean_lines(lines), lines=lines)
+    return traffic.approx_links_per_cell_hour(traffic.distinct_counts(lines, *traffic.CELL_HOUR_INPUT), lines=lines)
 
 
 # ----------------------------------------------------------------------------- terrain
@@ -534,7 +527,7 @@ def _unified(spark, root, start=None, end=None, country=None):
     lines = table(spark, root, "traffic_lines")
     return unified.unified_dataset(
         _air_cells(spark, root), weather_cell_hour(spark, root), satellite_weather_cell_hour(spark, root), boundary_layer_cell_hour(spark, root),
-        fire_cell_hour(spark, root), traffic.traffic_cell_hour(traffic.clean_lines(lines), lines).drop("prefecture"), terrain_cells(spark, root), spine)
+        fire_cell_hour(spark, root), traffic.traffic_cell_hour(traffic.distinct_counts(lines, *traffic.CELL_HOUR_INPUT), lines).drop("prefecture"), terrain_cells(spark, root), spine)
 
 
 def unified_dataset(spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None,
