@@ -653,8 +653,8 @@ def stream_air_dedup(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     run = storage.run_folder(spark, "air-dedup")
     stream = air_stream.landed_readings(spark, landed(root, "air_readings"), table(spark, root, "air_readings").schema)
-    air_stream.start_air_dedup(stream, f"{run}/candidates", f"{run}/checkpoint").awaitTermination()
-    return air_stream.deduplicated(spark, f"{run}/candidates")
+    air_stream.start_air_dedup(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return air_stream.deduplicated(spark, f"{run}/table")
 
 
 def stream_traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -662,8 +662,8 @@ def stream_traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     run = storage.run_folder(spark, "traffic-cell-hour")
     stream = traffic_stream.landed_lines(spark, landed(root, "traffic_lines"))
-    traffic_stream.start_traffic_cell_hour(stream, f"{run}/partials", f"{run}/checkpoint").awaitTermination()
-    return traffic_stream.cell_hours(spark, f"{run}/partials")
+    traffic_stream.start_traffic_cell_hour(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return traffic_stream.cell_hours(spark, f"{run}/table")
 
 
 # ----------------------------------------------------------------------------- catalog

@@ -7,15 +7,22 @@ folder: a restarted query resumes at the first unfinished micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from terrahex.operators.air import AIR_COLUMNS, quarantine_reasons
+from terrahex.streaming.closing import closed_until, note_newest
 
 DEDUP_KEY = ["datetime", "sensor_id", "parameter"]
 
+_TYPES = {"datetime": T.TimestampType(), "value": T.DoubleType(), "sensor_id": T.LongType(), "location_id": T.LongType(), "location_name": T.StringType(),
+          "city": T.StringType(), "country": T.StringType(), "latitude": T.DoubleType(), "longitude": T.DoubleType(), "parameter": T.StringType(),
+          "unit": T.StringType(), "fetched_at": T.TimestampType()}
+
 
 def landed_readings(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None,
                     file_glob: str | None = None) -> DataFrame:
@@ -62,28 +69,41 @@ def start_air_ingest(stream: DataFrame, table_dir: str, quarantine_dir: str, che
     return [q1, q2]
 
 
-def start_air_dedup(stream: DataFrame, candidates_dir: str, checkpoint: str, lateness: str = "30 days",
+#: How much older than the newest reading another one may be.
+LATENESS = dt.timedelta(days=30)
+
+
+def start_air_dedup(stream: DataFrame, folder: str, checkpoint: str, lateness: dt.timedelta = LATENESS,
                     available_now: bool = True) -> StreamingQuery:
-    """Starts the cross-batch deduplication of readings.
-
-    Each micro-batch is reduced to its best row per (datetime, sensor, parameter)
-    with a partial aggregate, then stored under its batch id, overwriting that
-    batch's folder so a replay after a failure leaves no extra copy.  Rows whose
-    event time is older than the watermark (``lateness`` behind the newest
-    reading seen) are dropped as too late.  :func:`deduplicated` reconciles the
-    stored candidates into one row per key.
-    """
-    s = stream.where(F.col("datetime").isNotNull()).withWatermark("datetime", lateness)
-    cols = list(AIR_COLUMNS)
+    """Starts the cross-batch deduplication of readings; see :func:`deduplicated`.
 
+    Each micro-batch is reduced to its best row per (datetime, sensor, parameter) and stored by date as candidates.  Readings that are later than ``lateness``
+    are dropped.  Once a time is too old for further readings, the best candidates are appended to ``<folder>/final`` and the
+    others are never read again, so the work of a batch depends on the lateness and not on how long the stream has run.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        best_per_key(batch.select(*cols)).write.mode("overwrite").parquet(f"{candidates_dir}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        before = closed_until(spark, folder, lateness, batch_id - 1)
+        timely = batch.select(*AIR_COLUMNS).where(F.col("datetime") > F.lit(before))
+        own = f"{folder}/candidates/batch_id={batch_id}"
+        best_per_key(timely).withColumn("date", F.to_date("datetime")).write.mode("overwrite").partitionBy("date").parquet(own)
+        note_newest(timely, "datetime", folder, batch_id)
+        now = closed_until(spark, folder, lateness, batch_id)
+        ready = _candidates(spark, folder, before, now).where(F.col("batch_id") <= batch_id)
+        best_per_key(ready).write.mode("overwrite").parquet(f"{folder}/final/batch_id={batch_id}")
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (s.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(**trig).start())
 
 
+def _candidates(spark: SparkSession, folder: str, after: dt.datetime, until: dt.datetime | None = None) -> DataFrame:
+    """Stored candidates with a time after one limit and up to another; other dates' files aren't read."""
+    schema = T.StructType([T.StructField(n, t) for n, t in _TYPES.items()]).add("batch_id", "long").add("date", "date")
+    c = spark.read.schema(schema).parquet(f"{folder}/candidates").where((F.col("datetime") > F.lit(after)) & (F.col("date") >= F.lit(after).cast("date")))
+    return (c if until is None else c.where((F.col("datetime") <= F.lit(until)) & (F.col("date") <= F.lit(until).cast("date")))).drop("date")
+
+
 def best_per_key(df: DataFrame) -> DataFrame:
     """One row per key: smallest fetched_at, then smallest value with NULL last."""
     rest = [c for c in df.columns if c not in DEDUP_KEY and c != "batch_id"]
@@ -92,7 +112,8 @@ def best_per_key(df: DataFrame) -> DataFrame:
     return kept.select(*DEDUP_KEY, *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-def deduplicated(spark: SparkSession, candidates_dir: str) -> DataFrame:
-    """The deduplicated readings: best row per key over every stored micro-batch."""
-    best = best_per_key(spark.read.parquet(candidates_dir))
-    return best.select("datetime", "sensor_id", "parameter", "value", "location_id", "unit", "fetched_at")
+def deduplicated(spark: SparkSession, folder: str, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """The deduplicated readings: the final ones, and the best so far of the times still open."""
+    columns = ["datetime", "sensor_id", "parameter", "value", "location_id", "unit", "fetched_at"]
+    current = best_per_key(_candidates(spark, folder, closed_until(spark, folder, lateness)))
+    return spark.read.parquet(f"{folder}/final").select(columns).union(current.select(columns))

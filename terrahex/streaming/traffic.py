@@ -1,21 +1,22 @@
 """Streaming hexagon-hour road traffic.
 
-Count lines are read from a landing folder as they arrive.  Exact repeats are
-dropped with watermarked state (lines later than ``lateness`` in event time
-are too late and dropped), each micro-batch is reduced to per-cell-hour
-partial summaries, and the partials are merged exactly into the cell-hour
-table.  Partials are stored per batch id, overwritten on replay, so a restart
-from the checkpoint neither loses nor repeats a batch.
+Count lines are read from a landing folder as they arrive.  Exact repeats are dropped with watermarked state, and so are lines later than ``lateness``.
+Each micro-batch is reduced to partial summaries per hexagon and hour.  Once an hour is too old for further lines, its partials are merged
+exactly and the result is appended to the table of finished hours.  Both are stored per batch id and replaced if the batch is repeated, so a restart
+from the checkpoint neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from terrahex.operators import traffic
+from terrahex.streaming.closing import closed_until, note_newest
 
 
 def landed_lines(spark: SparkSession, source: str, files_per_batch: int | None = None,
@@ -33,30 +34,49 @@ def landed_lines(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def start_traffic_cell_hour(stream: DataFrame, partials_dir: str, checkpoint: str, lateness: str = "7 days",
+#: How much older than the newest line another one may be.
+LATENESS = dt.timedelta(days=7)
+
+
+def start_traffic_cell_hour(stream: DataFrame, folder: str, checkpoint: str, lateness: dt.timedelta = LATENESS,
                             available_now: bool = True) -> StreamingQuery:
-    """Starts the incremental traffic cell-hour job; see :func:`cell_hours` for the table."""
+    """Starts the incremental traffic cell-hour job, which appends each finished hour to ``<folder>/finished``; see also :func:`cell_hours`."""
     t = traffic.drop_reasons(stream.select(*traffic.TRAFFIC_COLUMNS))
-    t = t.where(F.col("drop_reason").isNull()).withWatermark("timestamp", lateness)
+    t = t.where(F.col("drop_reason").isNull()).withWatermark("timestamp", f"{int(lateness.total_seconds())} seconds")
     t = t.dropDuplicates([*traffic.TRAFFIC_COLUMNS, "timestamp"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         lat, lon, _ = traffic.mesh_centre(F.col("mesh_code"))
         clean = batch.select("timestamp", "link_number", F.col("volume").alias("traffic_volume"),
                              lat.alias("latitude"), lon.alias("longitude"), F.lit(batch_id).alias("batch_id"))
-        parts = traffic.traffic_partials(clean, batch="batch_id").drop("batch_id")
-        parts.write.mode("overwrite").parquet(f"{partials_dir}/batch_id={batch_id}")
+        own = f"{folder}/partials/batch_id={batch_id}"
+        traffic.traffic_partials(clean, batch="batch_id").drop("batch_id").write.mode("overwrite").parquet(own)
+        note_newest(spark.read.parquet(own), "timestamp", folder, batch_id)
+        before, now = (closed_until(spark, folder, lateness, b) for b in (batch_id - 1, batch_id))
+        stored = spark.read.parquet(f"{folder}/partials").where(F.col("batch_id") <= batch_id)
+        over = _hour_end()
+        merged_cell_hours(stored.where((over <= F.lit(now)) & (over > F.lit(before)))).write.mode("overwrite").parquet(f"{folder}/finished/batch_id={batch_id}")
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return t.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
 
 
-def cell_hours(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """The cell-hour table merged exactly from every stored micro-batch partial."""
-    m = traffic.merge_traffic_partials(spark.read.parquet(partials_dir))
-    return m.select("timestamp", "cell_id", "avg_traffic_volume", "max_traffic_volume", "measurement_count", "unique_links")
+def _hour_end() -> Column:
+    return F.col("timestamp") + F.expr("INTERVAL 1 HOUR")
+
+
+def merged_cell_hours(partials: DataFrame) -> DataFrame:
+    return traffic.merge_traffic_partials(partials).select(
+        "timestamp", "cell_id", "avg_traffic_volume", "max_traffic_volume", "measurement_count", "unique_links")
+
+
+def finished_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The hexagon-hours that no line can change any more, each written once."""
+    return spark.read.parquet(f"{folder}/finished").drop("batch_id")
 
 
-def finished_hours(cells: DataFrame, watermark: F.Column) -> DataFrame:
-    """Cell-hours that late data can no longer change: the whole hour lies before the watermark."""
-    return cells.where(F.col("timestamp") + F.expr("INTERVAL 1 HOUR") <= watermark)
+def cell_hours(spark: SparkSession, folder: str, lateness: dt.timedelta = LATENESS) -> DataFrame:
+    """All hexagon-hours: the finished ones, and those still open as they are now."""
+    still_open = _hour_end() > F.lit(closed_until(spark, folder, lateness))
+    return finished_hours(spark, folder).unionByName(merged_cell_hours(spark.read.parquet(f"{folder}/partials").where(still_open)))

@@ -98,3 +98,26 @@ def test_traffic_stream_equals_batch(spark, data_dir, run_dir):
     got = traffic_stream.cell_hours(spark, parts)
     want = traffic.traffic_cell_hour(traffic.clean_lines(src)).select(*got.columns)
     assert rows_of(got) == rows_of(want)
+    # Every hour but those of the last seven days is finished, and none twice, although the stream was restarted.
+    newest = want.agg(F.max("timestamp")).first()[0]
+    old = want.where(F.col("timestamp") + F.expr("INTERVAL 1 HOUR") <= F.lit(newest - traffic_stream.LATENESS))
+    assert rows_of(traffic_stream.finished_hours(spark, parts)) == rows_of(old) != []
+
+
+def test_readings_too_late_for_final_times_are_dropped(spark, run_dir):
+    import datetime as dt
+
+    def reading(day, value, fetched):
+        return (dt.datetime(2024, 1, 1) + dt.timedelta(days=day), value, 1, 2, "place", None, "JP", 35.0, 139.0, "pm25", "ugm3", dt.datetime(2024, 3, fetched))
+
+    names = ["datetime timestamp", "value double", "sensor_id long", "location_id long", "location_name string", "city string", "country string",
+             "latitude double", "longitude double", "parameter string", "unit string", "fetched_at timestamp"]
+    landing = f"{run_dir}/landing"
+    for batch in ([reading(0, 1.0, 2), reading(5, 2.0, 2)], [reading(5, 9.0, 1), reading(33, 3.0, 3)], [reading(0, 7.0, 1), reading(5, 8.0, 4), reading(34, 4.0, 4)]):
+        rows = spark.createDataFrame(batch, ", ".join(names)).coalesce(1)
+        rows.write.mode("append").parquet(landing)
+        air_stream.start_air_dedup(air_stream.landed_readings(spark, landing, rows.schema), f"{run_dir}/table", f"{run_dir}/ckpt").awaitTermination()
+    got = {((r.datetime - dt.datetime(2024, 1, 1)).days, r.value) for r in air_stream.deduplicated(spark, f"{run_dir}/table").collect()}
+    # The third batch's reading of day 0 would have been better, but that day was final.
+    assert got == {(0, 1.0), (5, 9.0), (33, 3.0), (34, 4.0)}
+    assert [r.value for r in spark.read.parquet(f"{run_dir}/table/final").collect()] == [1.0]
