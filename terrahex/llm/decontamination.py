@@ -21,6 +21,8 @@ from terrahex.session import materialize
 WINDOW = 8
 #: Literal words that a window needs, so that rows of numbers or names alone don't match.
 LITERALS = 4
+#: Words that count as a leak if they are quoted in one piece, though they may be a small part of an item.
+QUOTED = 30
 #: Places of the bit table that tells scanning tasks which windows may be in the benchmark; 2 MB at any size.
 FILTER_BITS = 24
 
@@ -122,7 +124,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5
 
     An item is found if at least ``share`` of its windows are in the document, either with their own values, which
     makes it ``exact``, or with values that changed consistently.  They need to be consistent only within one copy of the item:
-    a document can have several, each with values of its own.  ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
+    a document can have several, each with values of its own.  A quote of ``QUOTED`` words or more in one place also counts, however long the item is.  ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     and ``text``; other columns are ignored.  Texts that are NULL or have fewer than ``WINDOW`` words match nothing.
     Rows without an id are left out.
     """
@@ -141,6 +143,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5
     pairs = F.filter(F.arrays_zip(F.col("originals").alias("a"), F.col("values").alias("b")), lambda p: p["a"] != 0)
     unchanged = F.when(F.col("originals") == F.col("values"), F.col("window"))
     # The windows of one copy are all as far from their places in the item.
+    quoted = F.size("unchanged") > QUOTED - WINDOW
     copies = found.drop("form").join(originals, "window").groupBy("doc_id", "item_id", "form", "windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("window").alias("hits"), F.collect_set(unchanged).alias("unchanged"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
@@ -148,7 +151,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.5
     enough = lambda hits: F.size(hits) >= share * F.col("windows")
     union = lambda name: F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
     # A copy with words put in or left out has several shifts, so all of them together may pass as well.
-    per = copies.withColumn("whole", enough("hits") & consistent).groupBy("doc_id", "item_id", "form", "windows").agg(
+    per = copies.withColumn("whole", (enough("hits") & consistent) | quoted).groupBy("doc_id", "item_id", "form", "windows").agg(
         union("hits"), union("unchanged"), union("pairs"), F.max("whole").alias("whole"))
     return per.where(F.col("whole") | enough("unchanged") | (enough("hits") & consistent)).groupBy("doc_id", "item_id").agg(
         F.max(F.size("hits") / F.col("windows")).alias("coverage"), F.max(enough("unchanged")).alias("exact"))

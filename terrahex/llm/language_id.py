@@ -56,15 +56,15 @@ def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame) -> Model:
     """Learns from ``text`` and ``lang`` of up to ``PER_LANGUAGE`` rows of each language, chosen by the hash of ``doc_id``.
 
-    Rows without id, text, letters or language teach nothing.  Each chosen text gives one piece from a
+    Rows without id, text, letters or language teach nothing, and of rows that share an id, one does.  Each chosen text gives one piece from a
     place that its hash tells.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & F.col("doc_id").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PER_LANGUAGE)
+    chosen = usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PER_LANGUAGE).select("doc_id", "lang").distinct()
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.length("text") / PIECE)).cast("int")
-    sample = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "lang", F.substring("text", place * PIECE + 1, F.lit(PIECE)).alias("text")).orderBy("lang", "doc_id").collect()
+    pieces = usable.select("doc_id", "lang", F.substring("text", place * PIECE + 1, F.lit(PIECE)).alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
+    sample = pieces.groupBy("lang", "doc_id").agg(F.min("text").alias("text")).orderBy("lang", "doc_id").collect()
     if not sample:
         return Model([], np.zeros((0, GRAMS), np.float32), np.zeros((0, 0), np.float32))
     languages = sorted({r.lang for r in sample})

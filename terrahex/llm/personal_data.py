@@ -117,18 +117,22 @@ def learn_patterns(found: DataFrame) -> DataFrame:
     """The patterns to believe, with their ``score``.
 
     ``found`` has ``pattern``, ``value`` and ``sure``, which is 1 for values known to be personal.  Patterns with fewer than ``SUPPORT``
-    different values are left out at once: most contexts occur a single time.
+    different values are left out at once: most contexts occur a single time.  A pattern's score is the share of its values that are personal: those
+    known to be, and those that another believed pattern has too.  So no pattern can raise its own score.
     """
     sure = F.when(F.col("value").rlike(CERTAIN_KEY), 1.0).otherwise(F.col("sure"))
     edges = found.groupBy("pattern", "value").agg(F.max(sure).alias("sure"))
     common = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT)
     edges = materialize(edges.join(common, "pattern"))
-    values = edges.groupBy("value").agg(F.max("sure").alias("belief"))
+    known = edges.groupBy("value").agg(F.max("sure").alias("known"))
+    edges = materialize(edges.select("pattern", "value").join(known, "value"))
+    belief = edges.select("pattern", F.col("known").alias("belief"))
     for _ in range(ROUNDS):
-        patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("belief").alias("score"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("sure"), F.max("score")).alias("belief"))
-        values = materialize(values)
-    return patterns.where(F.col("score") >= CONFIDENCE)
+        patterns = materialize(belief.groupBy("pattern").agg(F.avg("belief").alias("score")).where(F.col("score") >= CONFIDENCE))
+        believed = edges.join(patterns, "pattern", "left").withColumn("own", F.col("score").isNotNull().cast("int"))
+        backing = believed.groupBy("value").agg(F.sum("own").alias("all"))
+        belief = believed.join(backing, "value").select("pattern", F.when(F.col("all") > F.col("own"), 1.0).otherwise(F.col("known")).alias("belief"))
+    return belief.groupBy("pattern").agg(F.avg("belief").alias("score")).where(F.col("score") >= CONFIDENCE)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ LEXICON = {
     "negation": "cannot never no nobody none not without",
     "report": "called claimed quote quoted reported said says wrote",
 }
-CLASS_OF = {word: kind for kind, words in LEXICON.items() for word in words.split()}
+CLASS_OF = {word: kind for kind, words in LEXICON.items() for word in words.split()} | {",": "comma"}
 HARMFUL = ("insult", "threat", "slur")
 #: Findings of a kind that count.
 MOST = 4
@@ -35,14 +35,16 @@ LABELLED, SUPPORT, TOXIC_SHARE = 20_000, 5, 0.8
 
 _CLAUSE_END = re.compile(r"[.!?;:\n|]")
 _WORD = re.compile(r"[^\W\d_]+")
+_SYMBOL = re.compile(r"[^\W\d_]+|,")
+_NOT = re.compile(r"n['’]t\b")
 
 #: A transducer has states 0, 1, ...; (state, class read) gives (next state, class written).
 #: Classes without an entry are written as they are, and ``ANY`` tells the state they lead to.
 Transducer = dict[tuple[int, str], tuple[int, str]]
 ANY = "*"
 
-#: A negation reaches three words ahead.
-NEGATING: Transducer = {(0, "negation"): (3, "negation"), **{(s, "negation"): (3, "negation") for s in (1, 2, 3)},
+#: A negation reaches three words ahead, but not across a comma.
+NEGATING: Transducer = {(0, "negation"): (3, "negation"), **{(s, "comma"): (0, "comma") for s in (1, 2, 3)}, **{(s, "negation"): (3, "negation") for s in (1, 2, 3)},
                         **{(s, k): (s - 1, f"negated {k}") for s in (1, 2, 3) for k in HARMFUL},
                         **{(s, ANY): (s - 1, ANY) for s in (1, 2, 3)}}
 #: After a verb of speech, the rest of the clause is reported.
@@ -68,7 +70,7 @@ def findings(text: str, classes: dict[str, str], harmful: frozenset[str]) -> lis
     if harmful.isdisjoint(_WORD.findall(text)):
         return counts
     for clause in _CLAUSE_END.split(text):
-        words = _WORD.findall(clause)
+        words = _SYMBOL.findall(_NOT.sub(" not", clause))
         if harmful.isdisjoint(words):
             continue
         symbols = (classes.get(w, "other") for w in words)

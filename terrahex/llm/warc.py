@@ -72,8 +72,10 @@ def _write(folder: str, limit: int, date: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
-        out = name = shard = refers_to = None
+        out = name = shard = None
+        page: object = ...
         part = n = size = 0
+        known: dict[str, int] = {}  # the page that has a payload already, by digest, as far as the page at hand is concerned
         digest = hashlib.sha256()
 
         def close() -> pa.RecordBatch:
@@ -82,8 +84,10 @@ def _write(folder: str, limit: int, date: str):
 
         for batch in batches:
             for row in batch.to_pylist():
-                if row["first"] is not None:  # stands right before the page that it is about
-                    refers_to = row["first"]
+                if row["page_id"] != page:
+                    page, known = row["page_id"], {}
+                if row["first"] is not None:  # stands before the rows of the page that it is about
+                    known[row["html"]] = row["first"]
                     continue
                 if out and (row["shard"] != shard or size >= limit):
                     yield close()
@@ -92,8 +96,12 @@ def _write(folder: str, limit: int, date: str):
                     shard, n, size, digest = row["shard"], 0, 0, hashlib.sha256()
                     name = f"temporary-{uuid.uuid4().hex}"
                     out = store.open_output_stream(f"{root}/{name}")
-                data = record(row["page_id"], row["url"], (row["html"] or "").encode(), refers_to, date)
-                refers_to = None
+                payload, refers_to = (row["html"] or "").encode(), None
+                if len(payload) >= LEAST_REVISIT:
+                    own = hashlib.sha256(payload).hexdigest()
+                    refers_to = known.get(own)
+                    known.setdefault(own, page)  # a repeated row refers to the one before
+                data = record(page, row["url"], payload, refers_to, date)
                 out.write(data)
                 digest.update(data)
                 n, size = n + 1, size + len(data)
@@ -108,7 +116,7 @@ def write_archives(pages: DataFrame, folder: str, limit_bytes: int = 256 << 20,
 
     ``folder`` is a URI that all machines reach.  A NULL ``html`` is an empty payload; a NULL ``url`` is noted as unknown.
     Among equal payloads of 100 bytes or more, the page with the smallest id is stored and the others refer to it.
-    ``page_id`` must be unique and not NULL.  A file ends with the record that fills it; no pages give no files.
+    Of equal rows with one ``page_id``, all but one refer to that page itself.  ``page_id`` must not be NULL.  A file ends with the record that fills it; no pages give no files.
     """
     store, root = pyarrow.fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
@@ -127,7 +135,7 @@ def write_archives(pages: DataFrame, folder: str, limit_bytes: int = 256 << 20,
 
     large = pages.where(size >= LEAST_REVISIT).select("page_id", F.sha2("html", 256).alias("digest"))
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = large.join(firsts, "digest").where("page_id != first").select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "first")
+    revisits = large.join(firsts, "digest").where("page_id != first").select("page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("html"), "first")
     rows = pages.withColumn("first", F.lit(None).cast("long")).union(revisits).withColumn("shard", shard)
     files = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("first").asc_nulls_last()).mapInArrow(
         _write(folder, limit_bytes, date), "shard int, part int, temporary string, records long, bytes long, sha256 string").collect()
