@@ -40,7 +40,7 @@ def test_a_few_addresses_do_not_make_order_numbers_personal(spark):
 
 def test_values_of_a_believed_pattern_support_another(spark):
     # "mail me" is believed for its addresses; its plain keys then count as personal after "badge number" too.
-    keys = [f"K{i}55{i}" for i in range(15)]
+    keys = [f"KEY-{i}55{i}" for i in range(15)]
     texts = [f"so mail me a{i}@mail.example now" for i in range(90)] + [f"so mail me {k} now" for k in keys] + [f"my badge number {k} here" for k in keys]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert all(len(r.spans) == 1 for r in personal_data.find_personal_data(docs).collect())
