@@ -120,17 +120,20 @@ def station_hour_wide(readings: DataFrame) -> DataFrame:
 def station_hour_wide_by_unit(readings: DataFrame, parameters: list[str] = vocab.KNOWN_AIR_PARAMETERS) -> DataFrame:
     """Station-hour means with the hour rounded (ties to even), one column per (parameter, unit).
 
-    Units are mapped to unit codes, unknown ones to ``other``.  There is a column for each parameter
-    and code, so the layout never depends on which stations happen to be in a batch.  City and country are part of the key.
+    Known units are mapped to unit codes; others keep their own text in lower case, so different units are never averaged together.
+    There is always a column for each of ``parameters`` and each code.  Other pairs in the readings follow in the order of their names;
+    a missing parameter or unit is called ``none``.  City and country are part of the key.
     """
     d = readings.where(F.col("datetime").isNotNull() & has_value())
     epoch_h = F.unix_micros(F.col("datetime")) / F.lit(3600_000_000.0)
     d = d.withColumn("hour", F.timestamp_seconds(F.bround(epoch_h, 0).cast("long") * 3600))
-    unit = F.coalesce(vocab.map_lookup(vocab.UNIT_CODES, F.lower(F.trim("unit"))), F.lit("other"))
-    d = d.withColumn("pu", F.concat_ws("_", F.lower("parameter"), unit))
-    names = [f"{p}_{u}" for p in parameters for u in (*dict.fromkeys(vocab.UNIT_CODES.values()), "other")]
+    text = F.lower(F.trim("unit"))
+    unit = F.coalesce(vocab.map_lookup(vocab.UNIT_CODES, text), text, F.lit("none"))
+    d = d.withColumn("pu", F.concat_ws("_", F.coalesce(F.lower("parameter"), F.lit("none")), unit))
+    known = [f"{p}_{u}" for p in parameters for u in dict.fromkeys(vocab.UNIT_CODES.values())]
+    others = sorted(r.pu for r in d.where(~F.col("pu").isin(known)).select("pu").distinct().collect())  # column names, so there are few
     return (d.groupBy("location_id", "location_name", "city", "country", "hour")
-             .pivot("pu", names).agg(F.avg("value")))
+             .pivot("pu", known + others).agg(F.avg("value")))
 
 
 def stations_from_readings(readings: DataFrame, prefix: str = "om") -> DataFrame:

@@ -501,10 +501,12 @@ def cells_in_polygon(spark: SparkSession, root: str) -> DataFrame:
     return spatial.cells_in_polygon(cell_index(spark, root), polys)
 
 
-def geojson_export(spark: SparkSession, root: str) -> DataFrame:
-    """Air cell-hour rows of PM2.5 as GeoJSON features."""
+def geojson_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly PM2.5 per hexagon, written as one GeoJSON collection; returns the lines of its files."""
     a = _air_cells(spark, root).where(F.col("variable") == "pm25_ugm3")
-    return spatial.geojson_features(a.select("cell_id", "timestamp", "mean", "station_count"))
+    path = out or storage.run_folder(spark, "geojson")
+    spatial.write_geojson(spatial.geojson_features(materialize(a.select("cell_id", "timestamp", "mean", "station_count"))), path)
+    return spark.read.text(path)
 
 
 def coordinate_lattice(spark: SparkSession, root: str) -> DataFrame:
