@@ -17,27 +17,31 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrahex.session import ensure_checkpoint_dir
 
-#: Steps into which the span of ids is counted, to cut ranges of about equal size.
-STEPS = 4096
+#: About so many pages at most are looked at to cut the ids into ranges of equal size; all of them are written.
+CUT_SAMPLE = 1 << 20
+#: Of these pages, so many or more stand for a range.
+LEAST_IN_RANGE = 16
 #: Equal payloads of at least so many bytes are stored once.
 LEAST_REVISIT = 100
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One gzip member with a page's record; a revisit has no payload, but its digest and length."""
     digest = hashlib.sha256(payload).hexdigest()
-    name = lambda i: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{i}')}>"
+    name = lambda i: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'unnumbered:{url}:{digest}' if i is None else f'page:{i}')}>"
     headers = [
         ("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", name(page_id)), ("WARC-Date", date),
         ("WARC-Target-URI", " ".join((url or "urn:unknown").split())), ("WARC-Payload-Digest", f"sha256:{digest}"),
         ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", str(len(payload) if refers_to is None else 0)),
-        ("X-Page-ID", str(page_id)), ("X-Payload-Length", str(len(payload))),
+        ("X-Payload-Length", str(len(payload))),
     ]
+    if page_id is not None:
+        headers.append(("X-Page-ID", str(page_id)))
     if refers_to is not None:
         headers += [("WARC-Refers-To", name(refers_to)), ("X-Refers-To-Page-ID", str(refers_to)),
                     ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
@@ -111,33 +115,49 @@ def _write(folder: str, limit: int, date: str):
     return run
 
 
+def _range_of(cuts: list[int], page_id: Column) -> Column:
+    """How many of the sorted ``cuts`` an id has reached, by binary search."""
+    table = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>") if cuts else F.array().cast("array<bigint>")
+    steps = [1 << i for i in reversed(range(len(cuts).bit_length()))] or [1]
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(F.try_element_at(table, at + step) <= page_id, at + step).otherwise(at))
+
+
+def cut_ranges(pages: DataFrame, size: Column, limit_bytes: int) -> list[int]:
+    """The ids at which new ranges begin, so that ranges have about equal bytes, wherever the ids lie.
+
+    They come from the pages whose hashed id is small, so the same pages give the same ranges.
+    """
+    share = min(1.0, CUT_SAMPLE / max(1, pages.count()))
+    few = pages.where("page_id is not null").where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    few = few.groupBy("page_id").agg(F.sum(size + 200).alias("bytes")).toPandas().sort_values("page_id")
+    if few.empty:
+        return []
+    ends = few["bytes"].to_numpy(float).cumsum()
+    ranges = min(max(pages.sparkSession.sparkContext.defaultParallelism, int(ends[-1] / share // limit_bytes)), max(CUT_SAMPLE // LEAST_IN_RANGE, 1))
+    of = np.minimum((ends - few["bytes"].to_numpy(float)) * ranges // ends[-1], ranges - 1)
+    return few["page_id"].to_numpy()[1:][np.diff(of) > 0].tolist()
+
+
 def write_archives(pages: DataFrame, folder: str, limit_bytes: int = 256 << 20, date: str = "2024-01-01T00:00:00Z") -> list[dict]:
     """Writes ``page_id``, ``url`` and ``html`` of all pages into the new folder ``folder`` and returns its manifest.
 
     ``folder`` is a URI that all machines reach.  A NULL ``html`` is an empty payload; a NULL ``url`` is noted as unknown.
     Among equal payloads of 100 bytes or more, the page with the smallest id is stored and the others refer to it.
-    Of equal rows with one ``page_id``, all but one refer to that page itself.  ``page_id`` must not be NULL.  A file ends with the record that fills it; no pages give no files.
+    Of equal rows with one ``page_id``, all but one refer to that page itself.  Pages without a ``page_id`` are always stored, and read back without one.  A file ends with the record that fills it; no pages give no files.
     """
     store, root = pyarrow.fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     size = F.coalesce(F.octet_length("html"), F.lit(0))
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return []
-    step = F.floor((F.col("page_id") - low) / max(1, -(-(high - low + 1) // STEPS))).cast("int")
-    sizes = np.zeros(STEPS)
-    for s, b in pages.groupBy(step).agg(F.sum(size + 200)).collect():
-        sizes[s] = b
-    shards = max(pages.sparkSession.sparkContext.defaultParallelism, int(sizes.sum() // limit_bytes))
-    shard_of = np.minimum((np.cumsum(sizes) - sizes) * shards // sizes.sum(), shards - 1).astype(int).tolist()
-    shard = F.element_at(F.lit(shard_of), step + 1).cast("int")
+    cuts = cut_ranges(pages, size, limit_bytes)
+    shards = len(cuts) + 1
+    shard = F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("url", F.coalesce("html", F.lit(""))), F.lit(shards)).cast("int")).otherwise(_range_of(cuts, F.col("page_id")))
 
     large = pages.where(size >= LEAST_REVISIT).select("page_id", F.sha2("html", 256).alias("digest"))
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = large.join(firsts, "digest").where("page_id != first").select("page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("html"), "first")
     rows = pages.withColumn("first", F.lit(None).cast("long")).union(revisits).withColumn("shard", shard)
-    files = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("first").asc_nulls_last()).mapInArrow(
+    files = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("first").asc_nulls_last(), "url", "html").mapInArrow(
         _write(folder, limit_bytes, date), "shard int, part int, temporary string, records long, bytes long, sha256 string").collect()
 
     manifest = []
@@ -158,7 +178,7 @@ def _read(folder: str):
         h, whole = r.headers, r.headers["WARC-Type"] == "response"
         if whole and f"sha256:{hashlib.sha256(r.payload).hexdigest()}" != h["WARC-Payload-Digest"]:
             raise ValueError(f"the payload of {h['WARC-Record-ID']} doesn't match its digest")
-        return {"page_id": int(h["X-Page-ID"]), "url": h["WARC-Target-URI"], "record_type": h["WARC-Type"],
+        return {"page_id": int(h["X-Page-ID"]) if "X-Page-ID" in h else None, "url": h["WARC-Target-URI"], "record_type": h["WARC-Type"],
                 "refers_to": None if whole else int(h["X-Refers-To-Page-ID"]), "payload_bytes": int(h["X-Payload-Length"]),
                 "payload_digest": h["WARC-Payload-Digest"].removeprefix("sha256:"), "html": r.payload.decode() if whole else None}
 

@@ -15,6 +15,23 @@ def test_repeated_pages_refer_to_the_first(spark):
         (3, "response", 0, 5), (3, "response", 0, 5), (3, "response", 0, 150), (9, "response", 0, 150), (9, "revisit", 3, 150), (9, "revisit", 9, 150), (12, "revisit", 9, 150)]
 
 
+def test_far_off_ids_leave_the_ranges_of_archives_even(spark, tmp_path):
+    ids = [-(1 << 63), (1 << 63) - 1, *range(1000, 3000)]
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in ids], "page_id long, url string, html string")
+    files = warc.write_archives(pages, f"file://{tmp_path}/archives")
+    assert sum(f["records"] for f in files) == len(ids)
+    assert max(f["records"] for f in files) <= 1.1 * len(ids) / spark.sparkContext.defaultParallelism + 1
+    assert sorted(r.page_id for r in warc.read_archives(spark, f"file://{tmp_path}/archives", files).collect()) == sorted(ids)
+
+
+def test_pages_without_an_id_are_stored(spark):
+    page = "z" * 200
+    rows = [(None, "u", page), (None, "u", page), (None, None, None), (5, "v", page), (6, "w", page)]
+    got = warc.round_trip(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in got) == [
+        (0, "response", 0, 0), (0, "response", 0, 200), (0, "response", 0, 200), (5, "response", 0, 200), (6, "revisit", 5, 200)]
+
+
 def test_repeated_ids_do_not_multiply_the_sample(spark):
     rows = [(i % 3, f"the cat and dog {i}" if i % 3 else f"der hund und die katze {i}", "en" if i % 3 else "de") for i in range(20_000)]
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
