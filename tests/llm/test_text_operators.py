@@ -157,6 +157,22 @@ def test_crossover_keeps_every_item_once():
     assert sorted(i for c in child for i in c) == list(range(200)) and max(sum(lengths[i] for i in c) for c in child) <= 100
 
 
+def test_crossover_needs_fewer_sequences_than_best_fit(monkeypatch):
+    def needed(children: int) -> int:
+        monkeypatch.setattr(packing, "CHILDREN", children)
+        total = 0
+        for seed in range(4):  # pieces of a tenth to two fifths of a sequence leave gaps that best-fit can't close
+            lengths = sorted(np.random.default_rng(seed).integers(100, 400, 2000).tolist(), reverse=True)
+            islands = [packing.evolve(lengths, [], 1000, i) for i in range(packing.ISLANDS)]
+            migrated = [packing.evolve(lengths, [a, b], 1000, i) for i, (a, b) in enumerate(zip(islands, islands[1:] + islands[:1]))]
+            assert all(sorted(i for b in m for i in b) == list(range(2000)) for m in migrated)
+            total += min(map(len, migrated))
+        return total
+
+    usual = packing.CHILDREN
+    assert needed(usual) < needed(0)
+
+
 def test_shards_fit_and_hold_every_row(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(500)] + [(7, "y" * 90)] * 40 + [(8, "z" * 5000), (None, None)], "doc_id long, text string")
     got = sharding.assign_shards(docs, 1000).toPandas()
