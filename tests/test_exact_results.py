@@ -45,6 +45,17 @@ def test_each_unit_has_a_mean_of_its_own(spark):
     assert "o3_ppm" in row  # known pairs have a column even without readings
 
 
+def test_units_become_columns_only_at_the_end(spark, capsys):
+    df = spark.createDataFrame([(HOUR, 1, None, None, "XX", "pm25", u, v) for u, v in (("ppb", 1.0), ("ppb", 3.0), ("a.b", 5.0))],
+                               "datetime timestamp, location_id long, location_name string, city string, country string, parameter string, unit string, value double")
+    wide = air.station_hour_wide_by_unit(df)
+    capsys.readouterr()
+    wide.explain()
+    assert "pivotfirst" not in capsys.readouterr().out.lower()  # its rows have all columns while they are grouped
+    row, = wide.collect()
+    assert (row["pm25_ppb"], row["pm25_a.b"], row["o3_ppm"]) == (2.0, 5.0, None)
+
+
 def test_far_fires_are_found_beyond_dense_ones(spark):
     rng = np.random.default_rng(5)
     places = np.concatenate([rng.normal([35, 139], 0.002, (300, 2)), [[-60.0, -170.0], [80.0, 10.0], [35.9, 139.0]]])
