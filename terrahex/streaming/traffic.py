@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from terrahex.operators import traffic
+from terrahex.session import materialize
 from terrahex.streaming.closing import closed_until, note_newest
 
 
@@ -43,13 +44,15 @@ def start_traffic_cell_hour(stream: DataFrame, folder: str, checkpoint: str, lat
     """Starts the incremental traffic cell-hour job, which appends each finished hour to ``<folder>/finished``; see also :func:`cell_hours`."""
     t = traffic.drop_reasons(stream.select(*traffic.TRAFFIC_COLUMNS))
     t = t.where(F.col("drop_reason").isNull()).withWatermark("timestamp", f"{int(lateness.total_seconds())} seconds")
-    t = t.dropDuplicates([*traffic.TRAFFIC_COLUMNS, "timestamp"])
+    # The state keeps a hash of each line instead of its text.
+    t = traffic.line_hashes(t).select("h1", "h2", "timestamp", "link_number", "volume", "mesh_code").dropDuplicates(["h1", "h2", "timestamp"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lat, lon, _ = traffic.mesh_centre(F.col("mesh_code"))
-        clean = batch.select("timestamp", "link_number", F.col("volume").alias("traffic_volume"),
-                             lat.alias("latitude"), lon.alias("longitude"), F.lit(batch_id).alias("batch_id"))
+        # Stored, since its places are listed first: that would look for repeats in the whole batch once more.
+        clean = materialize(batch.select("timestamp", "link_number", F.col("volume").alias("traffic_volume"),
+                                         lat.alias("latitude"), lon.alias("longitude"), F.lit(batch_id).alias("batch_id")))
         own = f"{folder}/partials/batch_id={batch_id}"
         traffic.traffic_partials(clean, batch="batch_id").drop("batch_id").write.mode("overwrite").parquet(own)
         note_newest(spark.read.parquet(own), "timestamp", folder, batch_id)

@@ -104,6 +104,19 @@ def test_traffic_stream_equals_batch(spark, data_dir, run_dir):
     assert rows_of(traffic_stream.finished_hours(spark, parts)) == rows_of(old) != []
 
 
+def test_traffic_stream_remembers_lines_by_their_hash(spark, run_dir, capsys):
+    line = ("typeB_tokyo_2024_01.zip", "2024/01/01 10:00", "300A", "1", "Bridge", "53394511", "1", "7", "12", "100", "1")  # made up
+    rows = [line, line, (*line[:7], None, *line[8:]), (*line[:7], None, *line[8:])]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in traffic.TRAFFIC_COLUMNS)).write.parquet(f"{run_dir}/landing")
+    query = traffic_stream.start_traffic_cell_hour(traffic_stream.landed_lines(spark, f"{run_dir}/landing"), f"{run_dir}/table", f"{run_dir}/ckpt")
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    state = next(x for x in capsys.readouterr().out.splitlines() if "StreamingDeduplicate" in x)
+    assert "h1#" in state and "member_name" not in state
+    assert [(r.measurement_count, r.unique_links) for r in traffic_stream.cell_hours(spark, f"{run_dir}/table").collect()] == [(2, 1)]
+
+
 def test_readings_too_late_for_final_times_are_dropped(spark, run_dir):
     import datetime as dt
 
