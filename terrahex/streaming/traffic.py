@@ -51,10 +51,10 @@ def start_traffic_cell_hour(stream: DataFrame, folder: str, checkpoint: str, lat
         spark = batch.sparkSession
         lat, lon, _ = traffic.mesh_centre(F.col("mesh_code"))
         # Stored, since its places are listed first: that would look for repeats in the whole batch once more.
-        clean = materialize(batch.select("timestamp", "link_number", F.col("volume").alias("traffic_volume"),
-                                         lat.alias("latitude"), lon.alias("longitude"), F.lit(batch_id).alias("batch_id")))
+        lines = materialize(batch.select("timestamp", "link_number", F.col("volume").alias("traffic_volume"), "mesh_code", F.lit(batch_id).alias("batch_id")))
+        clean = lines.select("*", lat.alias("latitude"), lon.alias("longitude"))
         own = f"{folder}/partials/batch_id={batch_id}"
-        traffic.traffic_partials(clean, batch="batch_id").drop("batch_id").write.mode("overwrite").parquet(own)
+        traffic.traffic_partials(clean, batch="batch_id", lines=lines).drop("batch_id").write.mode("overwrite").parquet(own)
         note_newest(spark.read.parquet(own), "timestamp", folder, batch_id)
         before, now = (closed_until(spark, folder, lateness, b) for b in (batch_id - 1, batch_id))
         stored = spark.read.parquet(f"{folder}/partials").where(F.col("batch_id") <= batch_id)
