air_cell_hour_regional: own values join their region before it is spread

Symptom: every hour of a region was spread to its seven hexagons first, and these rows were then shuffled to find the hexagons' own values. The hourly values behind them were computed three times.
Evidence: of 354 MB shuffled for 0.03 GB of readings, 125 MB were the spread rows; 523 MB were read, as the cleaned readings were read once for each use.
Fix: the few own values of a region and hour are joined to it as a map, and the region is spread after that without a further shuffle by hexagon. Both uses of the hourly values share one plan, and regions are listed from the distinct coordinates of the readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1255 -> 951 s, shuffle 5.56 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 319 -> 370 MB; at 6 GB of input CPU 5319 -> 3748 s, shuffle 34.92 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 642 -> 604 MB; with hot keys, at 1 GB of input CPU 880 -> 813 s, shuffle 4.13 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -470,10 +470,10 @@ def neighbor_features(spark: SparkSession, root: str) -> DataFrame:
     return spatial.neighbor_features(_pm25_observed(spark, root), "pm25_ugm3")
 
 
-def resolution_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Air cell-hour statistics rolled up exactly to resolution-7 parent cells."""
+def resolution_rollup(spark: SparkSession, root: str, cell_hours: DataFrame | None = None) -> DataFrame:
+    """Air cell-hour statistics, or those given, rolled up exactly to resolution-7 parent cells."""
     from terrahex.functions import hexgrid
-    ch = _air_cells(spark, root).withColumn("parent", hexgrid.parent_cell(F.col("cell_id"), 8, 7))
+    ch = (_air_cells(spark, root) if cell_hours is None else cell_hours).withColumn("parent", hexgrid.parent_cell(F.col("cell_id"), 8, 7))
     r = spatial.rollup_stats(ch, ["timestamp", "parent", "variable"], "station_count", "mean", "std", "min", "max")
     r = cells.add_centre(r.withColumnRenamed("parent", "cell_id"))
     return r.select("timestamp", "cell_id", "cell_lat", "cell_lon", "variable", "mean", "std", "min", "max", "station_count")
@@ -481,7 +481,9 @@ def resolution_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def air_cell_hour_regional(spark: SparkSession, root: str) -> DataFrame:
     """Hourly air values for all hexagons of each region that has a station, observed or the region's mean."""
-    return spatial.spread_to_children(_air_cells(spark, root), resolution_rollup(spark, root))
+    # No time is missing, but saying so gives both uses of the cell-hours the same plan, and they are computed once.
+    cell_hours = _air_cells(spark, root).where(F.col("timestamp").isNotNull())
+    return spatial.spread_to_children(cell_hours, resolution_rollup(spark, root, cell_hours), points=table(spark, root, "air_readings"))
 
 
 def cell_coverage(spark: SparkSession, root: str) -> DataFrame:
