traffic_cell_hour_merge: repeats and sums take one shuffle

Symptom: count lines were shuffled by their hash to find repeats, and then once more by archive, hexagon and hour to be summed up.
Evidence: of 394 MB shuffled for 0.03 GB of lines, 184 MB went to the search for repeats, with two columns that nothing needed, and 88 MB to the sums.
Fix: lines get their hexagon first and are shuffled by hexagon and hour, which brings equal lines together as well. Distances and prefectures stay behind.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1124 -> 1142 s, shuffle 4.02 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 437 -> 470 MB; at 6 GB of input CPU 5342 -> 4979 s, shuffle 24.44 -> 15.71 GB, spill 2.35 -> 2.35 GB, read 2.99 -> 3.01 GB, longest task 56 -> 67 s, peak JVM execution memory of a task 373 -> 369 MB; with hot keys, at 1 GB of input CPU 1200 -> 974 s, shuffle 3.90 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 437 -> 537 MB.

@@ -296,7 +296,8 @@ def traffic_cell_hour(spark: SparkSession, root: str) -> DataFrame:
 def traffic_cell_hour_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Traffic cell-hours merged exactly from partial summaries, which are stored for each archive."""
     lines = table(spark, root, "traffic_lines")
-    partials = traffic.traffic_partials(traffic.distinct_counts(lines, "member_name", *traffic.CELL_HOUR_INPUT), lines=lines)
+    counts = traffic.distinct_counts(lines, "member_name", "timestamp", "link_number", "traffic_volume", "latitude", "longitude", by_cell_hour=True)
+    partials = traffic.traffic_partials(counts)
     return traffic.merge_traffic_partials(_stored(partials, "traffic-partials", out, "member_name"))
 
 
